@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlink.config import OCI_SUPPLIER_PREFIX
@@ -13,6 +13,8 @@ from peerlink.functions.oci import oci
 from peerlink.operators.codebook import codebook_map, encode_dois_by_join
 
 REVIEW_TYPE = "peer-review"
+# The record fields the extraction reads; every other field is pruned at the scan.
+RECORD_FIELDS = ["doi", "url", "type", "created", "relation", "author", "issn", "container_title"]
 EDGE_COLUMNS = ["oci", "citing_doi", "cited_doi", "citing_date", "citing_url", "author_info"]
 WORK_COLUMNS = ["cited_doi", "cited_url", "cited_issn", "cited_venue", "cited_date"]
 
@@ -50,13 +52,19 @@ def review_edge_rows(records: DataFrame) -> DataFrame:
     ).filter(non_empty("cited_doi"))
 
 
-def with_oci(edge_rows: DataFrame, codebook: DataFrame, prefix: str = OCI_SUPPLIER_PREFIX) -> DataFrame:
+def with_oci(
+    edge_rows: DataFrame,
+    codebook: DataFrame,
+    prefix: str = OCI_SUPPLIER_PREFIX,
+    code_map: Column | None = None,
+) -> DataFrame:
     """Prepend the OCI of each edge, encoding with ``codebook`` (``c, code``).
 
     A codebook of bounded size is inlined as a map literal (no shuffle); a larger
-    one is joined on characters.
+    one is joined on characters.  ``code_map`` passes a literal built already.
     """
-    code_map = codebook_map(codebook)
+    if code_map is None:
+        code_map = codebook_map(codebook)
     if code_map is not None:
         return edge_rows.select(oci("citing_doi", "cited_doi", code_map, prefix).alias("oci"), *EDGE_COLUMNS[1:])
     citing = encode_dois_by_join(edge_rows, "citing_doi", codebook, prefix)

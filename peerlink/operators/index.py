@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlink.config import DEFAULT_PROV_AGENT, DEFAULT_PROV_DATE, DEFAULT_SOURCE
-from peerlink.functions.dates import time_span
+from peerlink.functions.dates import with_time_span as _with_span
 from peerlink.functions.dois import normalize_doi
 from peerlink.operators.extract import EDGE_COLUMNS, WORK_COLUMNS, smallest_row_per_key
 
@@ -52,7 +52,7 @@ def add_provenance(
 
 def with_time_span(df: DataFrame) -> DataFrame:
     """Add ``time_span``: the signed calendar difference of review and work dates."""
-    return df.withColumn("time_span", time_span("citing_date", "cited_date"))
+    return _with_span(df, "citing_date", "cited_date")
 
 
 def build_index(
