@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,3 +48,65 @@ class Outputs:
         path = self.path(name)
         df.write.mode(mode).parquet(path)
         return self.spark.read.parquet(path)
+
+
+COMMIT_SCHEMA = "version INT, batch STRING, tables MAP<STRING, STRING>"
+
+
+class SnapshotLog:
+    """Numbered snapshots of a set of tables, kept current by an append-only commit log.
+
+    Each batch writes its tables as new snapshot folders and then appends one row
+    (version, batch key, table paths) to the ``commits`` table; appending a file
+    is atomic, so a batch is either committed or not.  The current state is the
+    highest committed version.  A batch key found in the log is not applied again,
+    which makes replaying a batch (after a restart, or on purpose) a no-op.
+    Nothing is overwritten or removed: a snapshot left by a stopped batch is
+    simply never committed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def latest(self):
+        """The newest commit row, or None before the first commit."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        rows = commits.orderBy(F.desc("version")).limit(1).collect()
+        return rows[0] if rows else None
+
+    def find(self, batch: str):
+        commits = self._commits()
+        if commits is None:
+            return None
+        rows = commits.filter(F.col("batch") == batch).limit(1).collect()
+        return rows[0] if rows else None
+
+    def new_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, df: DataFrame, name: str, version: int) -> str:
+        path = self.new_path(name, version)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, version: int, batch: str, tables: dict[str, str]) -> None:
+        row = self.spark.createDataFrame([(version, batch, tables)], COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+
+    def read(self, name: str, commit=None) -> DataFrame | None:
+        """Table ``name`` as of ``commit`` (default the latest), or None when there is none yet."""
+        commit = commit if commit is not None else self.latest()
+        if commit is None or name not in commit["tables"]:
+            return None
+        return self.spark.read.parquet(commit["tables"][name])
