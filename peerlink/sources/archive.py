@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import gzip
 import zlib
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -40,8 +41,7 @@ RECORD_COLUMNS = ["doi", "url", "type", "created", "relation", "author", "issn",
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 
 
-@pandas_udf("ok BOOLEAN, text STRING")
-def gunzip_text(payload: pd.Series) -> pd.DataFrame:
+def gunzip_batch(payload: pd.Series) -> pd.DataFrame:
     """Gunzip each payload and decode it as UTF-8; ``ok`` is false when either step fails."""
     ok, text = [], []
     for blob in payload:
@@ -54,6 +54,12 @@ def gunzip_text(payload: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"ok": ok, "text": text})
 
 
+@lru_cache(maxsize=1)
+def gunzip_text():
+    """:func:`gunzip_batch` as a pandas UDF (made on first use, when a session exists)."""
+    return pandas_udf(gunzip_batch, "ok BOOLEAN, text STRING")
+
+
 def is_shard(member: Column) -> Column:
     return member.endswith(SHARD_SUFFIX)
 
@@ -77,7 +83,7 @@ def shard_elements(members: DataFrame) -> DataFrame:
     ``elements`` is null when the text is not a record shard: malformed JSON, or
     JSON of another shape.
     """
-    unpacked = members.withColumn("_g", gunzip_text(F.col("payload"))).select(
+    unpacked = members.withColumn("_g", gunzip_text()(F.col("payload"))).select(
         *[c for c in members.columns if c != "payload"], F.col("_g.ok").alias("ok"), F.col("_g.text").alias("text")
     )
     bare = F.from_json(F.col("text"), "ARRAY<STRING>")
