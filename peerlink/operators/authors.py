@@ -177,3 +177,14 @@ def reviews_by_author_count(counts: DataFrame, min_authors: int = 100) -> DataFr
     """Reviews with at least ``min_authors`` authors, ranked by authors, ties by DOI."""
     kept = counts.filter(F.col("authors") >= min_authors)
     return global_rank(kept, [F.desc("authors"), F.asc("citing_doi")], ["citing_doi", "authors", "orcids"])
+
+
+def anonymity_by_year(reviews: DataFrame) -> DataFrame:
+    """Per year of review creation: reviews, signed reviews and the signed share."""
+    head = F.substring("citing_date", 1, 4)
+    year = F.when(head.rlike("^[0-9]{4}$"), head.cast("int"))
+    agg = reviews.groupBy(year.alias("year")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(~author_missing("author_info")).cast("bigint").alias("known"),
+    )
+    return agg.select("year", "reviews", "known", _share(F.col("known"), F.col("reviews")).alias("known_pct"))

@@ -177,3 +177,13 @@ def approx_distinct_reviews_per_venue(index: DataFrame, rsd: float = 0.01, exact
     return est.join(exact, "cited_venue", "left").select(
         "cited_venue", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("estimate")
     )
+
+
+def reviews_per_month(index: DataFrame) -> DataFrame:
+    """Rows and distinct reviews per month of review creation (``YYYY-MM``; null when the date has no month)."""
+    head = F.substring("citing_date", 1, 7)
+    month = F.when(head.rlike("^[0-9]{4}-[0-9]{2}$"), head)
+    return index.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("citations"),
+        F.count_distinct("citing_doi").alias("reviews"),
+    )

@@ -43,6 +43,11 @@ def top_known_author_venues(spark: SparkSession, data_dir: str, n: int = 10) ->
     return au.top_known_author_venues(anonymity_by_venue(spark, data_dir), n)
 
 
+def anonymity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of review creation, how many reviews are signed: the trend of open review."""
+    return au.anonymity_by_year(_reviews(spark, data_dir))
+
+
 def author_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.author_count_stats(_counts(spark, data_dir))
 
@@ -148,3 +153,9 @@ ORCID_COUNT_DISTRIBUTION_SQL = _REVIEWS + "SELECT orcids, count(*) AS reviews FR
 REVIEWS_BY_AUTHOR_COUNT_SQL = _REVIEWS + """
 SELECT row_number() OVER (ORDER BY authors DESC, citing_doi) AS rank, citing_doi, authors, orcids
 FROM ac WHERE authors >= 100"""
+ANONYMITY_BY_YEAR_SQL = _REVIEWS + f"""
+SELECT CASE WHEN regexp_full_match(substr(citing_date, 1, 4), '[0-9]{{4}}') THEN CAST(substr(citing_date, 1, 4) AS INTEGER) END
+         AS year,
+       count(*) AS reviews, CAST(count_if(NOT {_MISSING}) AS BIGINT) AS known,
+       {_PCT.format("count_if(NOT " + _MISSING + ")", "count(*)")} AS known_pct
+FROM rv GROUP BY 1"""

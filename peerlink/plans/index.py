@@ -134,6 +134,11 @@ def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.reviews_per_year(IndexBuild.from_tables(spark, data_dir).distinct_index)
 
 
+def reviews_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index rows and distinct reviews per month of review creation: the index's growth over time."""
+    return rp.reviews_per_month(IndexBuild.from_tables(spark, data_dir).distinct_index)
+
+
 def review_lag_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.review_lag_by_venue(IndexBuild.from_tables(spark, data_dir).distinct_index)
 
@@ -218,3 +223,8 @@ REVIEW_LAG_BY_VENUE_SQL = _LAGS + """
 SELECT cited_venue, count(*) AS pairs, CAST(median(lag) AS DOUBLE) AS median_days,
        CAST(count_if(lag < 0) AS BIGINT) AS negative
 FROM lags GROUP BY cited_venue"""
+REVIEWS_PER_MONTH_SQL = INDEX_CTES + """
+SELECT CASE WHEN regexp_full_match(substr(citing_date, 1, 7), '[0-9]{4}-[0-9]{2}') THEN substr(citing_date, 1, 7) END
+         AS month,
+       count(*) AS citations, count(DISTINCT citing_doi) AS reviews
+FROM dindex GROUP BY 1"""
