@@ -43,13 +43,15 @@ def publish_rdf(
 ) -> DataFrame:
     """Distinct data and/or provenance triples of the index, written as an N-Triples document.
 
-    The triples are stored once as a table; the document is written from it and
-    the table is returned.  An existing document is refused unless ``overwrite``.
+    The triples are stored once as a table under a new folder of ``out_dir``,
+    and the document ``triples.nt`` is written from it; the table is returned.
+    An existing document is refused unless ``overwrite``, in which case the new
+    one is written beside it (see :func:`~peerlink.sources.rdf.write_ntriples`).
     """
     out = Outputs(spark, out_dir, "publish_rdf")
     index = _index(spark, data_dir, DEFAULT_PROV_AGENT, DEFAULT_SOURCE, DEFAULT_PROV_DATE)
-    triples = out.save(rdf.index_triples(index, base_url, include_data, include_prov), "triples",
-                       "overwrite" if overwrite else "errorifexists")
+    triples = Outputs(spark, None, "publish_rdf").save(rdf.index_triples(index, base_url, include_data, include_prov),
+                                                     "triples")
     write_ntriples(triples, out.path("triples.nt"), overwrite)
     return triples
 

@@ -58,7 +58,13 @@ def read_codebook_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as CSV files with a header under ``path``; by default an existing output is refused."""
+    """Write ``df`` as CSV files with a header under ``path``.
+
+    ``mode`` is ``errorifexists`` (refuse an existing output), ``append`` or
+    ``ignore``; an existing output is never removed.
+    """
+    if mode not in ("errorifexists", "error", "append", "ignore"):
+        raise ValueError("mode must be errorifexists, append or ignore")
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 

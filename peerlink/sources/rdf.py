@@ -7,6 +7,8 @@ single task has to gather all triples.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,22 @@ from peerlink.functions.rdf import ntriples_line
 _LINE = r'^<([^>]*)> <([^>]*)> (?:<([^>]*)>|"((?:[^"\\]|\\.)*)"\^\^<([^>]*)>) \.$'
 
 
-def write_ntriples(triples: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Write one N-Triples statement per row under ``path``; refuse an existing output unless ``overwrite``."""
+def write_ntriples(triples: DataFrame, path: str, overwrite: bool = False) -> str:
+    """Write one N-Triples statement per row under ``path`` and return the folder written.
+
+    An existing document is refused, or with ``overwrite`` replaced by a new one
+    in a sibling folder (``<path>-<id>``); an existing output is never removed.
+    """
     lines = triples.select(ntriples_line("subject", "predicate", "object", "datatype").alias("value"))
-    lines.write.mode("overwrite" if overwrite else "errorifexists").text(path)
+    try:
+        lines.write.mode("errorifexists").text(path)
+        return path
+    except Exception as exc:
+        if not overwrite or "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
+            raise
+    fresh = f"{path.rstrip('/')}-{uuid.uuid4().hex[:8]}"
+    lines.write.mode("errorifexists").text(fresh)
+    return fresh
 
 
 def _unescape(c):

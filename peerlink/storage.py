@@ -43,10 +43,13 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def save(self, df: DataFrame, name: str, mode: str = "errorifexists") -> DataFrame:
-        """Write ``df`` as table ``name`` and return the stored table, cutting the lineage."""
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as table ``name`` (refusing an existing one) and return the stored table.
+
+        Reading the stored table back cuts the lineage of later steps.
+        """
         path = self.path(name)
-        df.write.mode(mode).parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
 

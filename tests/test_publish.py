@@ -21,9 +21,12 @@ def test_rdf_document_parses_back_to_the_triples(spark, tiny, scratch_dir):
 
 def test_rdf_refuses_to_overwrite(spark, tiny, scratch_dir):
     rdf.publish_rdf(spark, tiny, out_dir=scratch_dir)
+    first = sorted(os.listdir(os.path.join(scratch_dir, "triples.nt")))
     with pytest.raises(PySparkException):
         rdf.publish_rdf(spark, tiny, out_dir=scratch_dir)
     rdf.publish_rdf(spark, tiny, out_dir=scratch_dir, overwrite=True)
+    assert sorted(os.listdir(os.path.join(scratch_dir, "triples.nt"))) == first
+    assert any(name.startswith("triples.nt-") for name in os.listdir(scratch_dir))
 
 
 def test_split_index_writes_three_tables(spark, tiny, scratch_dir):
