@@ -173,10 +173,15 @@ def share_within_bin(distribution: DataFrame, edges: list[int]) -> DataFrame:
     )
 
 
-def reviews_by_author_count(counts: DataFrame, min_authors: int = 100) -> DataFrame:
-    """Reviews with at least ``min_authors`` authors, ranked by authors, ties by DOI."""
+def reviews_by_author_count(counts: DataFrame, min_authors: int = 100, by: str = "authors") -> DataFrame:
+    """Reviews with at least ``min_authors`` authors, ranked by ``by`` (``authors`` or ``orcids``), ties by DOI.
+
+    ``min_authors=0`` ranks every review.
+    """
+    if by not in ("authors", "orcids"):
+        raise ValueError("by must be 'authors' or 'orcids'")
     kept = counts.filter(F.col("authors") >= min_authors)
-    return global_rank(kept, [F.desc("authors"), F.asc("citing_doi")], ["citing_doi", "authors", "orcids"])
+    return global_rank(kept, [F.desc(by), F.asc("citing_doi")], ["citing_doi", "authors", "orcids"])
 
 
 def anonymity_by_year(reviews: DataFrame) -> DataFrame:

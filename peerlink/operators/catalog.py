@@ -154,3 +154,21 @@ def catalog_coverage_by_venue(index: DataFrame, dois: DataFrame) -> DataFrame:
         _share(F.col("reviews_found"), F.col("reviews")).alias("reviews_pct"),
     )
 
+
+
+def catalog_counts(index: DataFrame, dois: DataFrame, mode: str = "all") -> DataFrame:
+    """One row: distinct reviews (``Peer Reviews``) and works (``Articles``) of the index found in the catalogue.
+
+    ``mode`` is ``peer``, ``article`` or ``all``; a count not asked for is null.
+    Both roles come from one pass over the catalogue's distinct DOIs.
+    """
+    if mode not in ("peer", "article", "all"):
+        raise ValueError("mode must be 'peer', 'article' or 'all'")
+    found = dois_by_role(index, dois)
+    agg = found.agg(
+        F.count_if(F.col("role") == REVIEW_ROLE).cast("bigint").alias("Peer Reviews"),
+        F.count_if(F.col("role") == WORK_ROLE).cast("bigint").alias("Articles"),
+    )
+    peer = F.col("Peer Reviews") if mode in ("peer", "all") else F.lit(None).cast("bigint")
+    article = F.col("Articles") if mode in ("article", "all") else F.lit(None).cast("bigint")
+    return agg.select(peer.alias("Peer Reviews"), article.alias("Articles"))

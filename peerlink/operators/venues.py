@@ -64,3 +64,9 @@ def work_venue_counts(index: DataFrame) -> DataFrame:
         .groupBy("cited_doi", "cited_venue")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def venues_in_index(venue_rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Venue rows whose ``cited_venue`` occurs in the index; a null title matches a null title."""
+    titles = index.select(F.col("cited_venue").alias("_v")).distinct()
+    return venue_rows.join(titles, venue_rows["cited_venue"].eqNullSafe(titles["_v"]), "left_semi")

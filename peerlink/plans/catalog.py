@@ -40,6 +40,11 @@ def index_both_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return ct.rows_fully_in_catalog(index, _dois(spark, data_dir))
 
 
+def catalog_counts(spark: SparkSession, data_dir: str, mode: str = "all") -> DataFrame:
+    """Distinct reviews and reviewed works of the index that the catalogue holds, as one row."""
+    return ct.catalog_counts(IndexBuild.from_tables(spark, data_dir).index, _dois(spark, data_dir), mode)
+
+
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct counts ignore repeated rows, so the index needs no distinct here."""
     return ct.catalog_coverage(IndexBuild.from_tables(spark, data_dir).index, _dois(spark, data_dir))
@@ -100,3 +105,7 @@ SELECT coalesce(cited_venue, '') AS cited_venue,
        count(DISTINCT citing_doi) AS reviews, count(DISTINCT CASE WHEN rf THEN citing_doi END) AS reviews_found,
        {_PCT.format("count(DISTINCT CASE WHEN rf THEN citing_doi END)", "count(DISTINCT citing_doi)")} AS reviews_pct
 FROM fl GROUP BY 1"""
+CATALOG_COUNTS_SQL = INDEX_CTES + _CAT + """
+SELECT CAST(count(*) FILTER (WHERE doi IN (SELECT citing_doi FROM idx)) AS BIGINT) AS "Peer Reviews",
+       CAST(count(*) FILTER (WHERE doi IN (SELECT cited_doi FROM idx)) AS BIGINT) AS "Articles"
+FROM catd"""

@@ -117,3 +117,22 @@ def test_triples(build):
     prov = rdf.provenance_triples(build.index)
     assert data.count() == 18 and prov.count() == 9
     assert data.filter(F.col("datatype").isNull()).count() == 12
+
+
+def test_catalog_counts_modes(spark, build):
+    catalog = spark.createDataFrame([("doi:10.1/a", "x"), ("doi:10.1/r2", "y"), ("doi:10.1/a", "x")], "id STRING, type STRING")
+    dois = ct.catalog_dois(catalog)
+    assert tuple(ct.catalog_counts(build.index, dois).first()) == (1, 1)
+    assert tuple(ct.catalog_counts(build.index, dois, "peer").first()) == (1, None)
+    assert tuple(ct.catalog_counts(build.index, dois, "article").first()) == (None, 1)
+
+
+def test_venue_rows_in_index(spark, build):
+    rows = spark.createDataFrame([("Alpha", 1), ("Gamma", 2), (None, 3)], "cited_venue STRING, n INT")
+    assert [r["n"] for r in vn.venues_in_index(rows, build.index).collect()] == [1]
+
+
+def test_rank_by_orcids(build):
+    counts = au.review_author_counts(one_row_per_review(build.index))
+    ranked = [tuple(r) for r in au.reviews_by_author_count(counts, 0, by="orcids").orderBy("rank").collect()]
+    assert ranked == [(1, "10.1/r1", 2, 1), (2, "10.1/r2", 0, 0)]
