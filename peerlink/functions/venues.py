@@ -23,3 +23,8 @@ def venue_label(c) -> Column:
     """The venue title, or the text ``'None'`` for a missing title."""
     c = as_col(c)
     return F.when(c.isNull() | (c == ""), F.lit("None")).otherwise(c)
+
+
+def split_issn(c) -> Column:
+    """``struct(issn1, issn2)`` of an ISSN list joined with ``', '``; see :func:`issn_part`."""
+    return F.struct(issn_part(c, 0).alias("issn1"), issn_part(c, 1).alias("issn2"))

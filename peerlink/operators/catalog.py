@@ -55,6 +55,23 @@ def rows_fully_in_catalog(index: DataFrame, dois: DataFrame) -> DataFrame:
     return rows_in_catalog(rows_in_catalog(index, dois, "cited_doi"), dois, "citing_doi")
 
 
+def dois_in_catalog(index: DataFrame, dois: DataFrame) -> DataFrame:
+    """The distinct catalogue DOIs with the role they play in the index (same as :func:`dois_by_role`)."""
+    return dois_by_role(index, dois)
+
+
+def citations_with_work_in_catalog(index: DataFrame, dois: DataFrame) -> DataFrame:
+    return rows_in_catalog(index, dois, "cited_doi")
+
+
+def citations_with_review_in_catalog(index: DataFrame, dois: DataFrame) -> DataFrame:
+    return rows_in_catalog(index, dois, "citing_doi")
+
+
+def citations_fully_in_catalog(index: DataFrame, dois: DataFrame) -> DataFrame:
+    return rows_fully_in_catalog(index, dois)
+
+
 def catalog_size(dois: DataFrame) -> DataFrame:
     """One row: the number of catalogue DOI rows, repeats included."""
     return dois.agg(F.count(F.lit(1)).alias("rows"))

@@ -146,3 +146,8 @@ def member_inventory(members: DataFrame) -> DataFrame:
         "member", "archive", "position", F.lit("ignored").alias("status"), F.lit(0).cast("bigint").alias("records")
     )
     return shards.unionByName(others)
+
+
+def read_records(members: DataFrame, max_members: int | None = None) -> DataFrame:
+    """Records of the shard members of an archive member table (see :func:`parse_records`)."""
+    return parse_records(members, max_members)

@@ -64,3 +64,8 @@ def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
         F.when(is_literal, _unescape(literal)).otherwise(iri_obj).alias("object"),
         F.when(is_literal, datatype).alias("datatype"),
     )
+
+
+def write_turtle(triples: DataFrame, path: str, overwrite: bool = False) -> str:
+    """Write the triples as a Turtle document: N-Triples statements, which are valid Turtle."""
+    return write_ntriples(triples, path, overwrite)

@@ -134,3 +134,10 @@ def test_escape_iri(spark):
     assert [r[0] for r in df.select(escape_iri("u")).collect()] == [
         "https://x.org/a%20b%3Cc%3E%22d", "https://x.org/plain"
     ]
+
+
+def test_split_issn(spark):
+    from peerlink.functions.venues import split_issn
+
+    df = spark.createDataFrame([("1111-1111, 2222-2222",), (None,)], "s STRING")
+    assert [tuple(r[0]) for r in df.select(split_issn("s")).collect()] == [("1111-1111", "2222-2222"), ("", None)]
