@@ -136,3 +136,18 @@ def test_rank_by_orcids(build):
     counts = au.review_author_counts(one_row_per_review(build.index))
     ranked = [tuple(r) for r in au.reviews_by_author_count(counts, 0, by="orcids").orderBy("rank").collect()]
     assert ranked == [(1, "10.1/r1", 2, 1), (2, "10.1/r2", 0, 0)]
+
+
+def test_join_encoding_for_a_large_codebook_gives_the_same_identifiers(spark, tiny):
+    from peerlink.sources.tables import read_codebook, read_dump_records
+
+    records, codebook = read_dump_records(spark, tiny), read_codebook(spark, tiny)
+    dois = records.select("doi").distinct()
+    inline = IndexBuild(spark, records, codebook, extra_dois=[(dois, "doi")])
+    joined = IndexBuild(spark, records, codebook, extra_dois=[(dois, "doi")], inline_limit=1)
+    assert joined.code_map is None
+    a, b = inline.edges, joined.edges
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    x = inline.encode(dois, "doi").select("doi", "code")
+    y = joined.encode(dois, "doi").select("doi", "code")
+    assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
