@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Archive members are gunzipped one Arrow batch at a time; input batches
+    # are already capped at 64 MB, and a few hundred members per batch keeps the
+    # decompressed text of one batch well inside a Python worker's memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
 }
 
