@@ -33,14 +33,18 @@ def distinct_dois(dois: DataFrame) -> DataFrame:
     return dois.select("doi").distinct()
 
 
+def role_keys(index: DataFrame, review_role: str, work_role: str) -> DataFrame:
+    """Distinct ``(doi, role)``: each review DOI and each reviewed DOI of the index, from one pass over it."""
+    pairs = F.array(
+        F.struct(F.col("citing_doi").alias("doi"), F.lit(review_role).alias("role")),
+        F.struct(F.col("cited_doi").alias("doi"), F.lit(work_role).alias("role")),
+    )
+    return index.select(F.inline(pairs)).filter(F.col("doi").isNotNull()).distinct()
+
+
 def dois_by_role(index: DataFrame, dois: DataFrame) -> DataFrame:
     """Distinct catalogue DOIs that are a review (``peer-review``) or a reviewed work (``article``) of the index."""
-    keys = (
-        index.select(F.col("citing_doi").alias("doi"), F.lit(REVIEW_ROLE).alias("role"))
-        .unionByName(index.select(F.col("cited_doi").alias("doi"), F.lit(WORK_ROLE).alias("role")))
-        .filter(F.col("doi").isNotNull())
-        .distinct()
-    )
+    keys = role_keys(index, REVIEW_ROLE, WORK_ROLE)
     return keys.join(distinct_dois(dois), "doi", "left_semi").select("doi", "role")
 
 
@@ -89,12 +93,7 @@ def with_catalog_flags(index: DataFrame, dois: DataFrame) -> DataFrame:
 
 def catalog_coverage(index: DataFrame, dois: DataFrame) -> DataFrame:
     """For reviews and works: distinct DOIs (total), those in the catalogue and those not."""
-    keys = (
-        index.select(F.col("citing_doi").alias("doi"), F.lit("reviews").alias("role"))
-        .unionByName(index.select(F.col("cited_doi").alias("doi"), F.lit("works").alias("role")))
-        .filter(F.col("doi").isNotNull())
-        .distinct()
-    )
+    keys = role_keys(index, "reviews", "works")
     found = distinct_dois(dois).withColumn("found", F.lit(True))
     flagged = keys.join(found, "doi", "left")
     is_found = F.col("found").isNotNull()

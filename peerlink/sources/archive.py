@@ -41,23 +41,35 @@ RECORD_COLUMNS = ["doi", "url", "type", "created", "relation", "author", "issn",
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 
 
-def gunzip_batch(payload: pd.Series) -> pd.DataFrame:
-    """Gunzip each payload and decode it as UTF-8; ``ok`` is false when either step fails."""
-    ok, text = [], []
-    for blob in payload:
-        try:
-            text.append(gzip.decompress(blob).decode("utf-8"))
-            ok.append(True)
-        except (OSError, EOFError, zlib.error, UnicodeDecodeError, TypeError):
-            text.append(None)
-            ok.append(False)
-    return pd.DataFrame({"ok": ok, "text": text})
+def _gunzip_batch_function():
+    """The gunzip step as a function that is pickled by value.
+
+    It is defined inside this factory, so Python workers rebuild it from its
+    code and need only ``gzip``, ``zlib`` and ``pandas``, not this package.
+    """
+
+    def gunzip_batch(payload: pd.Series) -> pd.DataFrame:
+        ok, text = [], []
+        for blob in payload:
+            try:
+                text.append(gzip.decompress(blob).decode("utf-8"))
+                ok.append(True)
+            except (OSError, EOFError, zlib.error, UnicodeDecodeError, TypeError):
+                text.append(None)
+                ok.append(False)
+        return pd.DataFrame({"ok": ok, "text": text})
+
+    return gunzip_batch
+
+
+gunzip_batch = _gunzip_batch_function()
+gunzip_batch.__doc__ = "Gunzip each payload and decode it as UTF-8; ``ok`` is false when either step fails."
 
 
 @lru_cache(maxsize=1)
 def gunzip_text():
     """:func:`gunzip_batch` as a pandas UDF (made on first use, when a session exists)."""
-    return pandas_udf(gunzip_batch, "ok BOOLEAN, text STRING")
+    return pandas_udf(_gunzip_batch_function(), "ok BOOLEAN, text STRING")
 
 
 def is_shard(member: Column) -> Column:
