@@ -70,6 +70,8 @@ class SnapshotLog:
     is atomic, so a batch is either committed or not.  The current state is the
     highest committed version.  A batch key found in the log is not applied again,
     which makes replaying a batch (after a restart, or on purpose) a no-op.
+    The log is a handful of rows, read once per log object; one writer per
+    folder is assumed.
     Nothing is overwritten or removed: a snapshot left by a stopped batch is
     simply never committed.
     """
@@ -77,29 +79,26 @@ class SnapshotLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        self._rows: list | None = None
+
+    def _commit_rows(self) -> list:
+        """All commit rows, read once per log object; one writer per folder is assumed."""
+        if self._rows is None:
+            try:
+                self._rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits").collect()
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._rows = []
+        return self._rows
 
     def latest(self):
         """The newest commit row, or None before the first commit."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        rows = commits.orderBy(F.desc("version")).limit(1).collect()
-        return rows[0] if rows else None
+        rows = self._commit_rows()
+        return max(rows, key=lambda r: r["version"]) if rows else None
 
     def find(self, batch: str):
-        commits = self._commits()
-        if commits is None:
-            return None
-        rows = commits.filter(F.col("batch") == batch).limit(1).collect()
-        return rows[0] if rows else None
+        return next((r for r in self._commit_rows() if r["batch"] == batch), None)
 
     def new_path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -112,6 +111,7 @@ class SnapshotLog:
     def commit(self, version: int, batch: str, tables: dict[str, str]) -> None:
         row = self.spark.createDataFrame([(version, batch, tables)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        self._commit_rows().append(row.first())
 
     def read(self, name: str, commit=None) -> DataFrame | None:
         """Table ``name`` as of ``commit`` (default the latest), or None when there is none yet."""
