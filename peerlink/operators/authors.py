@@ -193,3 +193,17 @@ def anonymity_by_year(reviews: DataFrame) -> DataFrame:
         F.count_if(~author_missing("author_info")).cast("bigint").alias("known"),
     )
     return agg.select("year", "reviews", "known", _share(F.col("known"), F.col("reviews")).alias("known_pct"))
+
+
+def orcid_share_by_venue(reviews: DataFrame) -> DataFrame:
+    """Per venue ('n/a' when missing): reviews, reviews naming at least one ORCID, and their share."""
+    venue = F.when(F.col("cited_venue").isNull() | (F.col("cited_venue") == ""), F.lit("n/a")).otherwise(
+        F.col("cited_venue")
+    )
+    agg = reviews.groupBy(venue.alias("cited_venue")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(orcid_count("author_info") > 0).cast("bigint").alias("with_orcid"),
+    )
+    return agg.select(
+        "cited_venue", "reviews", "with_orcid", _share(F.col("with_orcid"), F.col("reviews")).alias("orcid_pct")
+    )

@@ -48,6 +48,11 @@ def anonymity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.anonymity_by_year(_reviews(spark, data_dir))
 
 
+def orcid_share_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue, how many reviews name at least one ORCID: identified reviewers by venue."""
+    return au.orcid_share_by_venue(_reviews(spark, data_dir))
+
+
 def author_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.author_count_stats(_counts(spark, data_dir))
 
@@ -159,3 +164,9 @@ SELECT CASE WHEN regexp_full_match(substr(citing_date, 1, 4), '[0-9]{{4}}') THEN
        count(*) AS reviews, CAST(count_if(NOT {_MISSING}) AS BIGINT) AS known,
        {_PCT.format("count_if(NOT " + _MISSING + ")", "count(*)")} AS known_pct
 FROM rv GROUP BY 1"""
+ORCID_SHARE_BY_VENUE_SQL = _REVIEWS + f"""
+SELECT CASE WHEN cited_venue IS NULL OR cited_venue = '' THEN 'n/a' ELSE cited_venue END AS cited_venue,
+       count(*) AS reviews,
+       CAST(count_if(NOT {_MISSING} AND strpos(author_info, 'ORCID') > 0) AS BIGINT) AS with_orcid,
+       {_PCT.format("count_if(NOT " + _MISSING + " AND strpos(author_info, 'ORCID') > 0)", "count(*)")} AS orcid_pct
+FROM rv GROUP BY 1"""
