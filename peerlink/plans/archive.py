@@ -18,6 +18,7 @@ from peerlink.storage import Outputs
 
 
 def archive_records(spark: SparkSession, data_dir: str, max_members: int | None = None) -> DataFrame:
+    """Records of the shard members of the archive member table, optionally only the first ``max_members``."""
     return parse_records(read_archive_members(spark, data_dir), max_members)
 
 
@@ -38,6 +39,7 @@ def parse_archive_records(
 
 
 def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive member: whether it yields records, how many, and why it yields none."""
     return member_inventory(read_archive_members(spark, data_dir))
 
 
@@ -58,6 +60,7 @@ def archive_review_edges(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def archive_work_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Work rows of the archive records, by the rules of the parsed dump; writes the works table."""
     return Outputs(spark, out_dir, "archive_work_rows").save(_archive_build(spark, data_dir).works, "works")
 
 

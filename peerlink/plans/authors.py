@@ -28,18 +28,22 @@ def index_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review: named authors and ORCID mentions in its author string."""
     return _counts(spark, data_dir)
 
 
 def anonymity_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews name their authors and how many are anonymous, with shares."""
     return au.anonymity_split(_reviews(spark, data_dir))
 
 
 def anonymity_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue, anonymous and signed reviews with shares, plus a grand total row."""
     return au.anonymity_by_venue(_reviews(spark, data_dir))
 
 
 def top_known_author_venues(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` venues with the most signed reviews, with their signed share."""
     return au.top_known_author_venues(anonymity_by_venue(spark, data_dir), n)
 
 
@@ -54,30 +58,36 @@ def orcid_share_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample standard deviation and exact median of authors per review."""
     return au.author_count_stats(_counts(spark, data_dir))
 
 
 def author_count_distribution(spark: SparkSession, data_dir: str, min_authors: int = 0) -> DataFrame:
+    """Reviews per number of authors, from ``min_authors`` up."""
     return au.count_distribution(_counts(spark, data_dir), "authors", min_authors)
 
 
 def author_count_bins(
     spark: SparkSession, data_dir: str, edges: list[int] | None = None, basis: str = "all"
 ) -> DataFrame:
+    """Reviews per range of author counts, with each range's share of all or of the binned reviews."""
     distribution = au.count_distribution(_counts(spark, data_dir), "authors")
     return au.author_count_bins(distribution, edges or DEFAULT_EDGES, basis)
 
 
 def author_count_share_in_bin(spark: SparkSession, data_dir: str, edges: list[int] | None = None) -> DataFrame:
+    """Each author count's share of the reviews in its author-count range."""
     distribution = au.count_distribution(_counts(spark, data_dir), "authors")
     return au.share_within_bin(distribution, edges or DEFAULT_SHARE_EDGES)
 
 
 def orcid_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per number of ORCID mentions."""
     return au.count_distribution(_counts(spark, data_dir), "orcids")
 
 
 def reviews_by_author_count(spark: SparkSession, data_dir: str, min_authors: int = 100) -> DataFrame:
+    """Reviews with at least ``min_authors`` authors, ranked largest first."""
     return au.reviews_by_author_count(_counts(spark, data_dir), min_authors)
 
 

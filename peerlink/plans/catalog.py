@@ -14,28 +14,34 @@ def _dois(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_dois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DOI of each catalogue entry (its first ``doi:`` identifier); repeats kept."""
     return _dois(spark, data_dir)
 
 
 def catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the number of catalogue DOI rows, repeats included."""
     return ct.catalog_size(_dois(spark, data_dir))
 
 
 def catalog_dois_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct catalogue DOIs that are a review or a reviewed work of the index."""
     return ct.dois_by_role(IndexBuild.from_tables(spark, data_dir).index, _dois(spark, data_dir))
 
 
 def index_work_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct index rows whose reviewed work is in the catalogue."""
     index = IndexBuild.from_tables(spark, data_dir).distinct_index
     return ct.rows_in_catalog(index, _dois(spark, data_dir), "cited_doi")
 
 
 def index_review_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct index rows whose review is in the catalogue."""
     index = IndexBuild.from_tables(spark, data_dir).distinct_index
     return ct.rows_in_catalog(index, _dois(spark, data_dir), "citing_doi")
 
 
 def index_both_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct index rows whose review and reviewed work are both in the catalogue."""
     index = IndexBuild.from_tables(spark, data_dir).distinct_index
     return ct.rows_fully_in_catalog(index, _dois(spark, data_dir))
 
@@ -51,11 +57,13 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the index survives when its works, then both ends, must be in the catalogue."""
     index = IndexBuild.from_tables(spark, data_dir).distinct_index
     return ct.coverage_funnel(index, _dois(spark, data_dir))
 
 
 def catalog_coverage_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue, the share of its reviewed works and of its reviews that the catalogue holds."""
     return ct.catalog_coverage_by_venue(IndexBuild.from_tables(spark, data_dir).index, _dois(spark, data_dir))
 
 

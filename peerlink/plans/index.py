@@ -57,6 +57,7 @@ def split_index(
 
 
 def distinct_index(spark: SparkSession, data_dir: str, prov_date: str = DEFAULT_PROV_DATE) -> DataFrame:
+    """The index without fully identical rows: the basis of the index reports."""
     return _build(spark, data_dir, DEFAULT_PROV_AGENT, DEFAULT_SOURCE, prov_date).distinct_index
 
 
@@ -66,10 +67,12 @@ def one_row_per_review(spark: SparkSession, data_dir: str, prov_date: str = DEFA
 
 
 def duplicated_ocis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct index row whose OCI occurs on more than one row, for inspection."""
     return ix.duplicated_ocis(IndexBuild.from_tables(spark, data_dir).distinct_index)
 
 
 def invalid_time_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct index rows whose time span could not be computed."""
     return rp.invalid_time_spans(IndexBuild.from_tables(spark, data_dir).distinct_index)
 
 
@@ -91,6 +94,7 @@ def reviews_of_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations, reviews, reviewed works and reviews per work, as one row."""
     return rp.index_summary(IndexBuild.from_tables(spark, data_dir).index)
 
 
@@ -99,38 +103,47 @@ def _per_work(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_per_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct index rows per reviewed work."""
     return _per_work(spark, data_dir)
 
 
 def single_review_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewed works with exactly one distinct index row."""
     return rp.single_review_works(_per_work(spark, data_dir))
 
 
 def review_threshold_share(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Works with at least ``k`` index rows and their share of all works."""
     return rp.review_threshold_share(_per_work(spark, data_dir), k)
 
 
 def review_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works per number of index rows, with the mean on every row."""
     return rp.review_count_distribution(_per_work(spark, data_dir))
 
 
 def top_reviewed_works(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` works with the most index rows, ties by DOI."""
     return rp.top_reviewed_works(_per_work(spark, data_dir), n)
 
 
 def time_span_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index rows whose review predates the work, against all others."""
     return rp.time_span_signs(IndexBuild.from_tables(spark, data_dir).distinct_index)
 
 
 def negative_spans_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per titled venue, index rows whose review predates the reviewed work."""
     return rp.negative_spans_by_venue(IndexBuild.from_tables(spark, data_dir).distinct_index)
 
 
 def top_negative_span_venues(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` venues with the most reviews that predate the reviewed work."""
     return rp.top_negative_span_venues(negative_spans_by_venue(spark, data_dir), n)
 
 
 def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index rows, distinct reviews and distinct works per year of review creation."""
     return rp.reviews_per_year(IndexBuild.from_tables(spark, data_dir).distinct_index)
 
 
@@ -140,10 +153,12 @@ def reviews_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_lag_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue, pairs of full dates, exact median days from work to review, and negative lags."""
     return rp.review_lag_by_venue(IndexBuild.from_tables(spark, data_dir).distinct_index)
 
 
 def approx_review_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per venue, sketched median and 90th percentile of the review lag in days."""
     return rp.approx_review_lag_quantiles(IndexBuild.from_tables(spark, data_dir).distinct_index, accuracy)
 
 

@@ -18,6 +18,7 @@ def _index(spark: SparkSession, data_dir: str, prov_agent: str, source: str, pro
 
 
 def citation_triples(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Distinct RDF data triples of the index rows."""
     return rdf.citation_triples(_index(spark, data_dir, DEFAULT_PROV_AGENT, DEFAULT_SOURCE, DEFAULT_PROV_DATE), base_url)
 
 
@@ -29,6 +30,7 @@ def provenance_triples(
     source: str = DEFAULT_SOURCE,
     prov_date: str = DEFAULT_PROV_DATE,
 ) -> DataFrame:
+    """Distinct RDF provenance triples of the index rows."""
     return rdf.provenance_triples(_index(spark, data_dir, prov_agent, source, prov_date), base_url)
 
 
@@ -57,6 +59,7 @@ def publish_rdf(
 
 
 def predicate_counts(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Published triples per predicate, in total, and per citation."""
     index = _index(spark, data_dir, DEFAULT_PROV_AGENT, DEFAULT_SOURCE, DEFAULT_PROV_DATE)
     return rdf.predicate_counts(rdf.index_triples(index, base_url, include_data=True, include_prov=True))
 

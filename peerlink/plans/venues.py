@@ -26,14 +26,17 @@ def venue_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def top_venues(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` venue and ISSN groups with the most index rows."""
     return vn.top_venues(_counts(spark, data_dir), n)
 
 
 def venues_without_issn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titled venues with no ISSN, ranked by index rows."""
     return vn.venues_without_issn(_counts(spark, data_dir))
 
 
 def venue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every venue count row with a printable label ('None' for an untitled venue)."""
     return vn.venue_labels(_counts(spark, data_dir))
 
 
@@ -55,6 +58,7 @@ def index_in_venues(
 def work_venue_counts(
     spark: SparkSession, data_dir: str, venues: list[str | None] | None = None, n: int = 10
 ) -> DataFrame:
+    """For the listed venues (default the top ``n``), index rows per reviewed work and venue."""
     return vn.work_venue_counts(index_in_venues(spark, data_dir, venues, n))
 
 
