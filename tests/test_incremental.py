@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import DataFrame
 
 from peerlink.operators.venues import venue_counts
@@ -19,7 +20,9 @@ def assert_equal(a: DataFrame, b: DataFrame) -> None:
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_edges_merge_equals_one_pass_and_reruns_change_nothing(spark, tiny, scratch_dir):
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_edges_merge_equals_one_pass_and_reruns_change_nothing(spark, data_root, table_set, scratch_dir):
+    tiny = os.path.join(data_root, table_set)
     edges = incremental.incremental_edges_merge(spark, tiny, out_dir=scratch_dir)
     log = SnapshotLog(spark, scratch_dir)
     version = log.latest()["version"]
@@ -50,7 +53,9 @@ def test_index_update_with_late_works(spark, tiny, scratch_dir):
     assert_equal(log.read("index"), IndexBuild.from_tables(spark, tiny).index)
 
 
-def test_resume_after_stops_equals_a_clean_run(spark, tiny, scratch_dir):
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_resume_after_stops_equals_a_clean_run(spark, data_root, table_set, scratch_dir):
+    tiny = os.path.join(data_root, table_set)
     assert incremental.resume_archive_extraction(spark, tiny, out_dir=scratch_dir, members_per_batch=1,
                                                  stop_after_batches=1) is None
     assert incremental.resume_archive_extraction(spark, tiny, out_dir=scratch_dir, members_per_batch=1,
