@@ -47,12 +47,18 @@ def extend_codebook(codebook: DataFrame, chars: DataFrame) -> DataFrame:
 
     Returns ``(c, code, added)``.  New characters are taken in code-point order and
     numbered from the row count of ``codebook`` (empty and repeated rows included).
-    The character set is bounded by the alphabet, so the numbering window is small.
+    The count and the numbering come from windows over the codebook rows and the
+    new characters together; both are bounded by the alphabet, so the single
+    window partition stays small.
     """
-    base = codebook.count()
     known = effective_codebook(codebook)
     new = chars.select("c").filter(non_empty("c")).distinct().join(known.select("c"), "c", "left_anti")
-    numbered = new.withColumn("_n", F.row_number().over(Window.orderBy("c")) - 1 + F.lit(base))
+    # A codebook row stands in the union as a null character, so counting nulls counts the codebook.
+    rows = codebook.select(F.lit(None).cast("string").alias("c")).unionByName(new.select("c"))
+    counted = rows.withColumn("_base", F.count_if(F.col("c").isNull()).over(Window.partitionBy()))
+    numbered = counted.filter(F.col("c").isNotNull()).withColumn(
+        "_n", F.row_number().over(Window.orderBy("c")) - 1 + F.col("_base")
+    )
     added = numbered.select("c", row_code("_n").alias("code"), F.lit(True).alias("added"))
     return known.select("c", "code", F.lit(False).alias("added")).unionByName(added)
 
