@@ -145,12 +145,14 @@ def review_lag_by_venue(index: DataFrame) -> DataFrame:
     )
 
 
-def approx_review_lag_quantiles(index: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_review_lag_quantiles(index: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per venue: exact pair count and sketched 50th and 90th percentile lags.
 
-    ``percentile_approx`` keeps a bounded quantile sketch per venue (rank error at
-    most ``1 / accuracy`` of the pairs) and is exact while a venue has fewer values
-    than the sketch holds.
+    ``percentile_approx`` keeps a bounded quantile sketch per venue, merged
+    map-side.  Its rank error is at most ``1 / accuracy`` of the pairs: the
+    default is ten times finer than a 1% rank tolerance, and a venue with fewer
+    than 100 pairs is answered exactly.  A larger ``accuracy`` costs sketch
+    memory per venue.
     """
     q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
     return review_lags(index).groupBy("cited_venue").agg(F.count(F.lit(1)).alias("pairs"), q.alias("_q")).select(

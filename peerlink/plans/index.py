@@ -157,7 +157,7 @@ def review_lag_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.review_lag_by_venue(IndexBuild.from_tables(spark, data_dir).distinct_index)
 
 
-def approx_review_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_review_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Per venue, sketched median and 90th percentile of the review lag in days."""
     return rp.approx_review_lag_quantiles(IndexBuild.from_tables(spark, data_dir).distinct_index, accuracy)
 
