@@ -26,9 +26,11 @@ from peerlink.functions.oci import code_map_literal, oci
 from peerlink.operators.codebook import dois_chars, effective_codebook, extend_codebook, row_code
 from peerlink.operators.extract import EDGE_COLUMNS, RECORD_FIELDS, dedupe_by_oci, review_edge_rows, work_rows
 from peerlink.operators.index import INDEX_COLUMNS, build_index
-from peerlink.storage import SnapshotLog
+from peerlink.storage import SnapshotLog, bucket_paths
 
 CODEBOOK_SCHEMA = "c STRING, code STRING, added BOOLEAN"
+# Hash buckets of the stored edges and index; a batch rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 16
 
 
 @dataclass
@@ -61,6 +63,11 @@ def encode_edges(edges: DataFrame, code_map: Column, prefix: str) -> DataFrame:
     return edges.select(oci("citing_doi", "cited_doi", code_map, prefix).alias("oci"), *EDGE_COLUMNS[1:])
 
 
+def bucket_of(column: str, buckets: int) -> Column:
+    """The hash bucket (0 to ``buckets - 1``) of a column's value."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+
+
 def apply_batch(
     log: SnapshotLog,
     batch_records: DataFrame,
@@ -70,12 +77,18 @@ def apply_batch(
     with_index: bool = False,
     params: IndexParams | None = None,
     derived: dict | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> bool:
     """Merge one batch of records into the stored tables and commit it; False if it was already committed.
 
-    Stored tables: ``codebook``, ``edges`` and, with ``with_index``, ``index`` and
-    one ``works:<version>`` part per batch.  ``derived`` maps further table names
-    to functions of the new index, stored in the same commit.
+    Stored tables: ``codebook``; ``edges`` in hash buckets of the OCI; with
+    ``with_index``, one ``works:<version>`` part per batch and ``index`` in hash
+    buckets of the reviewed DOI.  A batch rewrites only the edge buckets holding
+    its OCIs and the index buckets holding the reviewed works its changes
+    touch; every other bucket keeps its folder.  When new codes shift old ones,
+    the edges are re-encoded and both tables are rewritten whole.  ``derived``
+    maps further table names to functions of the new index, stored in the same
+    commit.
     """
     if policy not in ("whole", "stable"):
         raise ValueError("policy must be 'whole' or 'stable'")
@@ -85,6 +98,7 @@ def apply_batch(
     params = params or IndexParams()
     prev = log.latest()
     version = prev["version"] + 1 if prev is not None else 1
+    tables = dict(prev["tables"]) if prev is not None else {}
     records = batch_records.select(*RECORD_FIELDS)
     rows = review_edge_rows(records)
     prev_edges = log.read("edges", prev)
@@ -101,46 +115,80 @@ def apply_batch(
             chars = chars.unionByName(dois_chars(prev_edges, "citing_doi", "cited_doi"))
         extended = extend_codebook(base_codebook, chars.distinct())
     codes, code_map, code_dict = _collected(spark, extended)
+    tables["codebook"] = log.write(codes, "codebook", version)
 
     reencode = False
     if prev_codes is not None and policy == "whole":
         before = {r["c"]: r["code"] for r in prev_codes.filter(F.col("added")).collect()}
         reencode = any(code_dict.get(c) != code for c, code in before.items())
-    if prev_edges is not None and reencode:
-        prev_edges = encode_edges(prev_edges, code_map, params.prefix)
 
-    batch_edges = encode_edges(rows, code_map, params.prefix)
-    merged = dedupe_by_oci(batch_edges if prev_edges is None else prev_edges.unionByName(batch_edges))
-    tables = {"codebook": log.write(codes, "codebook", version)}
-    tables["edges"] = log.write(merged, "edges", version)
-    edges = spark.read.parquet(tables["edges"])
+    batch_edges = dedupe_by_oci(encode_edges(rows, code_map, params.prefix))
+    old_edge_parts = bucket_paths(prev, "edges")
+    if prev_edges is None or reencode:
+        base = batch_edges if prev_edges is None else encode_edges(prev_edges, code_map, params.prefix).unionByName(
+            batch_edges
+        )
+        merged = dedupe_by_oci(base)
+        touched_edges = set(old_edge_parts)
+        prev_touched = None
+    else:
+        keyed = batch_edges.withColumn("_bucket", bucket_of("oci", buckets))
+        touched_edges = {int(r[0]) for r in keyed.select("_bucket").distinct().collect()}
+        paths = [old_edge_parts[b] for b in sorted(touched_edges) if b in old_edge_parts]
+        prev_touched = spark.read.option("recursiveFileLookup", "true").parquet(*paths) if paths else None
+        merged = dedupe_by_oci(batch_edges if prev_touched is None else prev_touched.unionByName(batch_edges))
+    # Every touched edge bucket receives the batch's rows, so only a full rewrite needs listing.
+    new_edge_parts = log.write_buckets(
+        merged.select(*EDGE_COLUMNS).withColumn("_bucket", bucket_of("oci", buckets)), "edges", version,
+        known=None if prev_touched is None and (prev_edges is None or reencode) else touched_edges,
+    )
+    edge_parts = {b: p for b, p in old_edge_parts.items() if b not in touched_edges} | new_edge_parts
+    tables = {k: v for k, v in tables.items() if not (k.startswith("edges/") and k[6:].isdigit())}
+    tables.update({f"edges/{b}": p for b, p in edge_parts.items()})
+    if "edges/empty" not in tables:
+        tables["edges/empty"] = log.write(merged.select(*EDGE_COLUMNS).limit(0), "edges_empty", version)
+    edges = log.read("edges", {"tables": tables})
 
     if with_index:
-        parts = {k: v for k, v in (prev["tables"].items() if prev is not None else []) if k.startswith("works:")}
-        parts[f"works:{version}"] = log.write(work_rows(records), "works", version)
-        tables.update(parts)
-        works = spark.read.parquet(*parts.values())
-        prev_index = log.read("index", prev)
-        if prev_index is None or reencode:
-            index = build_index(edges, works, params.prov_agent, params.source, params.prov_date)
+        tables[f"works:{version}"] = log.write(work_rows(records), "works", version)
+        works = spark.read.parquet(*[v for k, v in tables.items() if k.startswith("works:")])
+        old_index_parts = bucket_paths(prev, "index")
+        if prev is None or "index/empty" not in prev["tables"] or reencode:
+            rebuilt = build_index(edges, works, params.prov_agent, params.source, params.prov_date)
+            touched_index = set(old_index_parts)
         else:
-            changed = edges.subtract(prev_edges).unionByName(prev_edges.subtract(edges))
-            touched = (
+            after = merged.select(*EDGE_COLUMNS)
+            changed = after if prev_touched is None else after.subtract(prev_touched).unionByName(
+                prev_touched.subtract(after)
+            )
+            batch_works = spark.read.parquet(tables[f"works:{version}"])
+            keys = (
                 changed.select(normalize_doi("cited_doi").alias("cited_doi"))
-                .unionByName(spark.read.parquet(parts[f"works:{version}"]).select(normalize_doi("cited_doi").alias("cited_doi")))
+                .unionByName(batch_works.select(normalize_doi("cited_doi").alias("cited_doi")))
                 .distinct()
             )
-            kept = prev_index.join(touched, "cited_doi", "left_anti")
-            e = edges.withColumn("_k", normalize_doi("cited_doi")).join(
-                touched.withColumnRenamed("cited_doi", "_k"), "_k", "left_semi"
-            ).drop("_k")
-            w = works.withColumn("_k", normalize_doi("cited_doi")).join(
-                touched.withColumnRenamed("cited_doi", "_k"), "_k", "left_semi"
-            ).drop("_k")
+            touched_index = {
+                int(r[0]) for r in keys.select(bucket_of("cited_doi", buckets)).distinct().collect()
+            }
+            paths = [old_index_parts[b] for b in sorted(touched_index) if b in old_index_parts]
+            kept = None
+            if paths:
+                old_rows = spark.read.option("recursiveFileLookup", "true").parquet(*paths)
+                kept = old_rows.join(keys, "cited_doi", "left_anti").select(*INDEX_COLUMNS)
+            by_key = keys.withColumnRenamed("cited_doi", "_k")
+            e = edges.withColumn("_k", normalize_doi("cited_doi")).join(by_key, "_k", "left_semi").drop("_k")
+            w = works.withColumn("_k", normalize_doi("cited_doi")).join(by_key, "_k", "left_semi").drop("_k")
             fresh = build_index(e, w, params.prov_agent, params.source, params.prov_date)
-            index = kept.unionByName(fresh).select(*INDEX_COLUMNS)
-        tables["index"] = log.write(index, "index", version)
+            rebuilt = fresh if kept is None else kept.unionByName(fresh).select(*INDEX_COLUMNS)
+        new_index_parts = log.write_buckets(
+            rebuilt.select(*INDEX_COLUMNS).withColumn("_bucket", bucket_of("cited_doi", buckets)), "index", version
+        )
+        index_parts = {b: p for b, p in old_index_parts.items() if b not in touched_index} | new_index_parts
+        tables = {k: v for k, v in tables.items() if not (k.startswith("index/") and k[6:].isdigit())}
+        tables.update({f"index/{b}": p for b, p in index_parts.items()})
+        if "index/empty" not in tables:
+            tables["index/empty"] = log.write(rebuilt.select(*INDEX_COLUMNS).limit(0), "index_empty", version)
         for name, fn in (derived or {}).items():
-            tables[name] = log.write(fn(spark.read.parquet(tables["index"])), name, version)
+            tables[name] = log.write(fn(log.read("index", {"tables": tables})), name, version)
     log.commit(version, batch, tables)
     return True

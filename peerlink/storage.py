@@ -71,7 +71,9 @@ class SnapshotLog:
     highest committed version.  A batch key found in the log is not applied again,
     which makes replaying a batch (after a restart, or on purpose) a no-op.
     The log is a handful of rows, read once per log object; one writer per
-    folder is assumed.
+    folder is assumed.  A table may be stored in hash buckets, one folder per
+    bucket, so that a batch rewrites only the buckets it touches and the next
+    snapshot reuses the folders of all others.
     Nothing is overwritten or removed: a snapshot left by a stopped batch is
     simply never committed.
     """
@@ -114,8 +116,48 @@ class SnapshotLog:
         self._commit_rows().append(row.first())
 
     def read(self, name: str, commit=None) -> DataFrame | None:
-        """Table ``name`` as of ``commit`` (default the latest), or None when there is none yet."""
+        """Table ``name`` as of ``commit`` (default the latest), or None when there is none yet.
+
+        A bucketed table is the union of its bucket folders (``<name>/<bucket>``
+        entries); with no bucket it is its empty schema folder (``<name>/empty``).
+        """
         commit = commit if commit is not None else self.latest()
-        if commit is None or name not in commit["tables"]:
+        if commit is None:
             return None
-        return self.spark.read.parquet(commit["tables"][name])
+        tables = commit["tables"]
+        if name in tables:
+            return self.spark.read.parquet(tables[name])
+        parts = list(bucket_paths(commit, name).values())
+        if parts:
+            return self.spark.read.option("recursiveFileLookup", "true").parquet(*parts)
+        if f"{name}/empty" in tables:
+            return self.spark.read.parquet(tables[f"{name}/empty"])
+        return None
+
+    def write_buckets(
+        self, df: DataFrame, name: str, version: int, bucket: str = "_bucket", known: set[int] | None = None
+    ) -> dict[int, str]:
+        """Write ``df`` split by its ``bucket`` column into one new folder; returns bucket -> folder.
+
+        Rows are first gathered by bucket, so each bucket folder gets one file
+        per writing task of that bucket rather than one per input partition.
+        ``known`` names the buckets that are sure to hold rows, which saves
+        listing them.
+        """
+        path = self.new_path(name, version)
+        df.repartition(bucket).write.mode("errorifexists").partitionBy(bucket).parquet(path)
+        if known is None:
+            known = {int(r[0]) for r in self.spark.read.schema(df.schema).parquet(path).select(bucket).distinct().collect()}
+        return {b: f"{path}/{bucket}={b}" for b in sorted(known)}
+
+
+def bucket_paths(commit, name: str) -> dict[int, str]:
+    """Bucket -> folder of bucketed table ``name`` in a commit row."""
+    if commit is None:
+        return {}
+    out = {}
+    for key, path in commit["tables"].items():
+        head, _, tail = key.partition("/")
+        if head == name and tail.isdigit():
+            out[int(tail)] = path
+    return out
