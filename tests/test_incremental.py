@@ -85,3 +85,32 @@ def test_stream_restarts_from_its_checkpoint(spark, tiny, scratch_dir):
 def test_stream_jobs_equal_batch_jobs(spark, tiny, scratch_dir):
     build = IndexBuild.from_tables(spark, tiny)
     assert_equal(streaming.stream_review_edges(spark, tiny, out_dir=os.path.join(scratch_dir, "e")), build.edges)
+
+
+def test_a_small_batch_rewrites_only_the_buckets_it_touches(spark, tiny, scratch_dir):
+    from peerlink.operators.incremental import apply_batch
+    from peerlink.storage import bucket_paths
+
+    log = SnapshotLog(spark, scratch_dir)
+    records = read_dump_records(spark, tiny)
+    base = spark.read.parquet(os.path.join(tiny, "codebook.parquet"))
+    assert apply_batch(log, records, base, "all", with_index=True)
+    before = log.latest()
+    # One made-up review of a work already in the table.
+    work = records.filter("type = 'journal-article' AND url IS NOT NULL").select("doi").first()["doi"]
+    review = spark.createDataFrame(
+        [("10.77777/new.review.1", "https://example.org/r", "peer-review", ("2023-05-01T00:00:00Z",),
+          ([{"id": work}],), None, None, None)],
+        "doi STRING, url STRING, type STRING, created STRUCT<date_time: STRING>, "
+        "relation STRUCT<is_review_of: ARRAY<STRUCT<id: STRING>>>, "
+        "author ARRAY<STRUCT<family: STRING, given: STRING, orcid: STRING>>, issn ARRAY<STRING>, "
+        "container_title ARRAY<STRING>",
+    )
+    assert apply_batch(log, review, base, "one review", with_index=True)
+    after = log.latest()
+    for table in ("edges", "index"):
+        old, new = bucket_paths(before, table), bucket_paths(after, table)
+        changed = [b for b in new if old.get(b) != new[b]]
+        assert len(changed) == 1 and len(new) > 4
+    combined = records.select(*review.columns).unionByName(review)
+    assert_equal(log.read("index"), IndexBuild(spark, combined, base).index)
