@@ -36,9 +36,13 @@ def effective_codebook(codebook: DataFrame) -> DataFrame:
 
 
 def dois_chars(dois: DataFrame, *columns: str) -> DataFrame:
-    """Distinct characters after the first three of the given DOI columns, as column ``c``."""
-    arrays = [doi_chars(c) for c in columns]
-    merged = arrays[0] if len(arrays) == 1 else F.array_union(*arrays)
+    """Distinct characters after the first three of the given DOI columns, as column ``c``.
+
+    The characters of a row are only appended together; the distinct, a partial
+    aggregate, removes repeats map-side.
+    """
+    empty = F.array().cast("array<string>")
+    merged = F.concat(*[F.coalesce(doi_chars(c), empty) for c in columns])
     return dois.select(F.explode(merged).alias("c")).distinct()
 
 
