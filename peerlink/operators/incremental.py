@@ -111,8 +111,10 @@ def apply_batch(
         )
         extended = stable_extension(stored, base_codebook.count(), chars)
     else:
-        if prev_edges is not None:
-            chars = chars.unionByName(dois_chars(prev_edges, "citing_doi", "cited_doi"))
+        # Only characters missing from the codebook get codes, and those seen so
+        # far are exactly the stored extension's added ones: no scan of the edges.
+        if prev_codes is not None:
+            chars = chars.unionByName(prev_codes.filter(F.col("added")).select("c"))
         extended = extend_codebook(base_codebook, chars.distinct())
     codes, code_map, code_dict = _collected(spark, extended)
     tables["codebook"] = log.write(codes, "codebook", version)
