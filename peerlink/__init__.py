@@ -10,9 +10,10 @@ Layout:
 
 * ``functions``  -- column expressions (``Column -> Column``), all JVM built-ins.
 * ``operators``  -- ``DataFrame -> DataFrame`` steps usable with ``DataFrame.transform``.
-* ``sources``    -- readers and writers: tables, archive members, CSV, N-Triples.
+* ``sources``    -- readers and writers: Parquet tables, archive members, ZIP archives, CSV, N-Triples.
 * ``streaming``  -- Structured Streaming versions of the edge, index and venue jobs.
 * ``plans``      -- whole jobs of the form ``job(spark, data_dir, **params) -> DataFrame``.
+* ``storage``    -- job output folders and the snapshot log of incremental and streaming jobs.
 """
 
 __version__ = "0.1.0"

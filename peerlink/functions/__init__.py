@@ -5,7 +5,7 @@ from peerlink.functions.dates import created_date, date_precision, parse_partial
 from peerlink.functions.dois import doi_tail, extract_doi, non_empty, normalize_doi
 from peerlink.functions.oci import encode_doi, oci
 from peerlink.functions.rdf import escape_iri, ntriples_line
-from peerlink.functions.venues import issn_part, venue_label
+from peerlink.functions.venues import issn_part, split_issn, venue_label
 
 __all__ = [
     "author_count",
@@ -25,5 +25,6 @@ __all__ = [
     "escape_iri",
     "ntriples_line",
     "issn_part",
+    "split_issn",
     "venue_label",
 ]
