@@ -91,7 +91,7 @@ def reviews_by_author_count(spark: SparkSession, data_dir: str, min_authors: int
     return au.reviews_by_author_count(_counts(spark, data_dir), min_authors)
 
 
-# Reference SQL (DuckDB) of the jobs above, for tests.
+# SQL (DuckDB) stating the results of the jobs above, for tests.
 _MISSING = "(author_info IS NULL OR author_info IN ('', 'n/a'))"
 _PCT = "CAST(100.0 * ({}) / NULLIF({}, 0) AS DOUBLE)"
 _REVIEWS = INDEX_CTES + f"""

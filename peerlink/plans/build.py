@@ -127,7 +127,7 @@ class IndexBuild:
         return df.join(coded, column, "left").withColumnRenamed(f"{column}_code", alias)
 
 
-# Reference SQL (DuckDB dialect) for the stages above, over tables registered as
+# SQL (DuckDB dialect) stating the stages above, over tables registered as
 # views under their names.  Queries append their own CTEs and a final SELECT.
 # White space as Python's str.strip removes it, written out for RE2.
 _SQL_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

@@ -67,7 +67,7 @@ def catalog_coverage_by_venue(spark: SparkSession, data_dir: str) -> DataFrame:
     return ct.catalog_coverage_by_venue(IndexBuild.from_tables(spark, data_dir).index, _dois(spark, data_dir))
 
 
-# Reference SQL (DuckDB) of the jobs above, for tests.
+# SQL (DuckDB) stating the results of the jobs above, for tests.
 _PCT = "CAST(100.0 * ({}) / NULLIF({}, 0) AS DOUBLE)"
 _CAT = """
 , cat AS (SELECT regexp_extract(id, 'doi:([^ ]*)', 1) AS doi FROM catalog_rows

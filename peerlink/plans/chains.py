@@ -69,7 +69,7 @@ def review_chain_roots(
     return out.save(chain_roots(links, reviews, works, out, max_depth), "chain_roots")
 
 
-# Reference SQL (DuckDB) for tests: a recursive walk bounded at 32 links, far
+# SQL (DuckDB) stating the same result, for tests: a recursive walk bounded at 32 links, far
 # beyond the longest chain in practice.
 REVIEW_CHAIN_ROOTS_SQL = INDEX_CTES + """
 , links AS (SELECT DISTINCT lower(trim(citing_doi, chr(10) || '.')) AS src, lower(trim(cited_doi, chr(10) || '.')) AS dst

@@ -63,7 +63,7 @@ def citation_date_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.select("oci", "citing_date", date_precision("citing_date").alias("precision"))
 
 
-# Reference SQL (DuckDB) of the jobs above, for tests.
+# SQL (DuckDB) stating the results of the jobs above, for tests.
 EFFECTIVE_CODEBOOK_SQL = INDEX_CTES + "SELECT c, code FROM eff"
 EXTENDED_CODEBOOK_SQL = INDEX_CTES + "SELECT c, code, added FROM ext"
 REVIEW_EDGES_SQL = INDEX_CTES + "SELECT * FROM edges"

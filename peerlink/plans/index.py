@@ -167,7 +167,7 @@ def approx_distinct_reviews_per_venue(spark: SparkSession, data_dir: str, rsd: f
     return rp.approx_distinct_reviews_per_venue(IndexBuild.from_tables(spark, data_dir).index, rsd)
 
 
-# Reference SQL (DuckDB) of the jobs above, for tests.
+# SQL (DuckDB) stating the results of the jobs above, for tests.
 _NORM = "lower(trim({}, chr(10) || '.'))"
 _PCT = "CAST(100.0 * ({}) / NULLIF({}, 0) AS DOUBLE)"
 REVIEW_INDEX_SQL = INDEX_CTES + "SELECT * FROM idx"

@@ -64,7 +64,7 @@ def predicate_counts(spark: SparkSession, data_dir: str, base_url: str = DEFAULT
     return rdf.predicate_counts(rdf.index_triples(index, base_url, include_data=True, include_prov=True))
 
 
-# Reference SQL (DuckDB) of the jobs above, for tests.
+# SQL (DuckDB) stating the results of the jobs above, for tests.
 _ILLEGAL = """'[\\x00-\\x20<>"{}|^`\\\\]'"""
 
 

@@ -62,7 +62,7 @@ def work_venue_counts(
     return vn.work_venue_counts(index_in_venues(spark, data_dir, venues, n))
 
 
-# Reference SQL (DuckDB) of the jobs above, for tests.
+# SQL (DuckDB) stating the results of the jobs above, for tests.
 _COUNTS = INDEX_CTES + """
 , vc AS (
   SELECT coalesce(string_split(cited_issn, ',')[1], '') AS issn1,

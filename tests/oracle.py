@@ -1,4 +1,4 @@
-"""Compare a Spark job with its reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark job with the SQL that states its result, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

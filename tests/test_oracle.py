@@ -1,4 +1,4 @@
-"""Every job against its reference SQL run by DuckDB over the same tables.
+"""Every job against the SQL that states its result, run by DuckDB over the same tables.
 
 Run on the smallest table set and on the copy with nulls, repeated rows and
 repeated keys.
