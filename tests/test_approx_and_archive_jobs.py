@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against exact or brute-force answers."""
+"""Jobs without SQL stating their result, checked against exact or brute-force answers."""
 
 from __future__ import annotations
 
