@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from peerlink.plans import index, rdf, venues
 from peerlink.plans.build import IndexBuild
@@ -70,3 +71,12 @@ def test_results_do_not_depend_on_partitioning(spark, tiny):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_venue_report_saves_the_counts_and_the_top_venues(spark, tiny, scratch_dir):
+    counts = venues.venue_report(spark, tiny, out_dir=scratch_dir, n=5)
+    top = spark.read.parquet(os.path.join(scratch_dir, "top_venues")).orderBy("rank").collect()
+    assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
+    best = counts.orderBy(F.desc("count")).first()["count"]
+    assert top[0]["count"] == best
+    assert spark.read.parquet(os.path.join(scratch_dir, "venue_counts")).count() == counts.count()
