@@ -37,7 +37,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.lower = '"Lowercase"' in str(definition)
         self.known: dict[str, bytes] = {}
+        self.recent: list[str] = []
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         from array import array
@@ -47,9 +49,11 @@ class Encoder:
                 yield array("I", found.ids).tobytes()
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > self.remembered:
-            known.clear()
+        if self.lower:
+            pieces = [p.lower() if p.isascii() else p for p in pieces]
+        if len(self.known) > self.remembered:
+            self.known = {p: self.known[p] for p in self.recent}
+        known, self.recent = self.known, pieces
         cut = {}
         for piece in {p for p in pieces if p not in known}:
             core = piece.rstrip(".,!")
