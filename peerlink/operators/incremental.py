@@ -78,6 +78,7 @@ def apply_batch(
     params: IndexParams | None = None,
     derived: dict | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    covers: DataFrame | None = None,
 ) -> bool:
     """Merge one batch of records into the stored tables and commit it; False if it was already committed.
 
@@ -88,7 +89,7 @@ def apply_batch(
     touch; every other bucket keeps its folder.  When new codes shift old ones,
     the edges are re-encoded and both tables are rewritten whole.  ``derived``
     maps further table names to functions of the new index, stored in the same
-    commit.
+    commit; ``covers`` is a table of what the batch covers, stored as ``covered:<version>``.
     """
     if policy not in ("whole", "stable"):
         raise ValueError("policy must be 'whole' or 'stable'")
@@ -192,5 +193,7 @@ def apply_batch(
             tables["index/empty"] = log.write(rebuilt.select(*INDEX_COLUMNS).limit(0), "index_empty", version)
         for name, fn in (derived or {}).items():
             tables[name] = log.write(fn(log.read("index", {"tables": tables})), name, version)
+    if covers is not None:
+        tables[f"covered:{version}"] = log.write(covers, "covered", version)
     log.commit(version, batch, tables)
     return True

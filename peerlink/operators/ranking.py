@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlink.storage import Outputs
+
 
 def top_n(df: DataFrame, n: int, order: list[Column], columns: list[str]) -> DataFrame:
     """The first ``n`` rows in ``order`` with ``rank`` from 1.
@@ -21,9 +23,11 @@ def global_rank(df: DataFrame, order: list[Column], columns: list[str]) -> DataF
 
     The rows are range-partitioned by the sort, numbered within each partition,
     and shifted by the row counts of the partitions before them (a table with one
-    row per partition).
+    row per partition).  The sorted rows are stored with their partition first:
+    a sort evaluated twice may draw its ranges differently.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    parted = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    ordered = Outputs(df.sparkSession, None, "ranking").save(parted, "sorted")
     local = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )

@@ -25,6 +25,7 @@ from peerlink.config import (
 from peerlink.operators.codebook import dois_chars, extend_codebook
 from peerlink.operators.extract import RECORD_FIELDS, dedupe_by_oci, review_edge_rows, with_oci, work_rows
 from peerlink.operators.index import build_index, distinct_rows
+from peerlink.functions.dois import normalize_doi
 from peerlink.functions.oci import code_map_literal
 from peerlink.sources.tables import read_codebook, read_dump_records
 
@@ -114,7 +115,13 @@ class IndexBuild:
 
     @cached_property
     def distinct_index(self) -> DataFrame:
-        return distinct_rows(self.index)
+        """The index without identical rows.
+
+        Edges are unique by OCI, so rows repeat only where works do: these are made
+        distinct before the join, which leaves it the last shuffle, and so its hot works can be split.
+        """
+        works = distinct_rows(self.works.withColumn("cited_doi", normalize_doi("cited_doi")))
+        return build_index(self.edges, works, self.prov_agent, self.source, self.prov_date)
 
     def encode(self, df: DataFrame, column: str, alias: str = "code") -> DataFrame:
         """``df`` with the digit string of ``column`` under ``alias``, with this build's codebook."""

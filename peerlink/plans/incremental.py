@@ -7,7 +7,7 @@ and skips batches already applied.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerlink.config import DEFAULT_PROV_AGENT, DEFAULT_PROV_DATE, DEFAULT_SOURCE, OCI_SUPPLIER_PREFIX
@@ -36,6 +36,28 @@ def deposit_batches(cutoffs: list[str]) -> list[tuple[str, Column]]:
     return batches
 
 
+def apply_new(log: SnapshotLog, records: DataFrame, base: DataFrame, key: str, **options) -> bool:
+    """Apply those of ``records`` that no earlier batch covered; False when there are none.
+
+    What the batches covered is stored as the hash of each record with how often
+    it was applied.  Late deposits, changed cutoffs and reruns with the same folder
+    therefore neither lose nor repeat a record.
+    """
+    prev = log.latest()
+    covered = [v for k, v in prev["tables"].items() if k.startswith("covered:")] if prev is not None else []
+    names = records.columns
+    marked = records.withColumn("_mark", F.xxhash64(*names))
+    if covered:
+        earlier = log.spark.read.parquet(*covered).groupBy("_mark").agg(F.sum("times").alias("_times"))
+        copy = F.row_number().over(Window.partitionBy("_mark").orderBy("_mark"))
+        marked = marked.withColumn("_copy", copy).join(earlier, "_mark", "left").filter("_copy > coalesce(_times, 0)")
+    if marked.isEmpty():
+        return False
+    version = prev["version"] + 1 if prev is not None else 1
+    times = marked.groupBy("_mark").agg(F.count("*").alias("times"))
+    return apply_batch(log, marked.select(*names), base, f"{key}, version {version}", covers=times, **options)
+
+
 def incremental_edges_merge(
     spark: SparkSession, data_dir: str, cutoffs: list[str] | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -48,7 +70,7 @@ def incremental_edges_merge(
     records = read_dump_records(spark, data_dir)
     base = read_codebook(spark, data_dir)
     for key, cond in deposit_batches(DEFAULT_CUTOFFS if cutoffs is None else cutoffs):
-        apply_batch(log, records.filter(cond), base, key, policy="stable")
+        apply_new(log, records.filter(cond), base, key, policy="stable")
     return log.read("edges")
 
 
@@ -71,7 +93,7 @@ def incremental_index_update(
     base = read_codebook(spark, data_dir)
     params = IndexParams(prov_agent, source, prov_date)
     for key, cond in deposit_batches([cutoff]):
-        apply_batch(log, records.filter(cond), base, key, policy="whole", with_index=True, params=params)
+        apply_new(log, records.filter(cond), base, key, policy="whole", with_index=True, params=params)
     return log.read("index")
 
 
@@ -85,41 +107,38 @@ def resume_archive_extraction(
 ) -> DataFrame | None:
     """Review edges of the archive members, extracted a batch of members at a time.
 
-    Shard members are taken in archive, then position order and cut into
-    batches of ``members_per_batch``.  Each batch stores its raw edge rows and the
-    names of its members, then commits; a run started again with the same
-    ``out_dir`` skips committed batches, so no member is counted twice or lost.
+    Shard members that no stored batch names are taken in archive, then position
+    order, ``members_per_batch`` at a time.  Each batch stores its raw edge rows and
+    the names of its members, then commits; a run started again with the same
+    ``out_dir`` goes on with the members still missing, those of archives added
+    since included, so none is counted twice or lost.
     When all batches are committed the codebook is extended over all staged rows
     and the edges are encoded and deduplicated once.  ``stop_after_batches``
     stops a run early (returning None), as an interrupted run would.
     """
     log = SnapshotLog(spark, Outputs(spark, out_dir, "resume_archive_extraction").root)
-    final = log.find("final")
-    if final is not None:
-        return log.read("edges", final)
     members = read_archive_members(spark, data_dir)
-    names = [
-        r["member"]
-        for r in members.filter(is_shard(F.col("member"))).select("member", "archive", "position")
-        .orderBy("archive", "position", "member").collect()
-    ]
+    shards = members.filter(is_shard(F.col("member"))).select("member", "archive", "position")
     done = 0
-    for start in range(0, len(names), members_per_batch):
-        chunk = names[start:start + members_per_batch]
-        key = f"members {start}-{start + len(chunk) - 1}"
-        if log.find(key) is not None:
-            continue
+    while True:
+        prev = log.latest()
+        tables = dict(prev["tables"]) if prev is not None else {}
+        stored = [v for k, v in tables.items() if k.startswith("members:")]
+        left = shards.join(spark.read.parquet(*stored), "member", "left_anti") if stored else shards
+        chunk = [r["member"] for r in left.orderBy("archive", "position", "member").limit(members_per_batch).collect()]
+        if not chunk:
+            break
         if stop_after_batches is not None and done >= stop_after_batches:
             return None
-        prev = log.latest()
         version = prev["version"] + 1 if prev is not None else 1
         rows = review_edge_rows(parse_records(members.filter(F.col("member").isin(chunk))))
-        tables = {k: v for k, v in (prev["tables"].items() if prev is not None else [])}
-        tables[f"rows:{start}"] = log.write(rows, "rows", version)
-        tables[f"members:{start}"] = log.write(spark.createDataFrame([(m,) for m in chunk], "member STRING"),
-                                               "members", version)
-        log.commit(version, key, tables)
+        tables[f"rows:{version}"] = log.write(rows, "rows", version)
+        names = spark.createDataFrame([(m,) for m in chunk], "member STRING")
+        tables[f"members:{version}"] = log.write(names, "members", version)
+        log.commit(version, f"members up to version {version}", {k: v for k, v in tables.items() if k != "edges"})
         done += 1
+    if prev is not None and "edges" in prev["tables"]:
+        return log.read("edges", prev)
     prev = log.latest()
     row_paths = [v for k, v in prev["tables"].items() if k.startswith("rows:")] if prev is not None else []
     if row_paths:
@@ -133,5 +152,5 @@ def resume_archive_extraction(
     tables = dict(prev["tables"]) if prev is not None else {}
     tables["codebook"] = log.write(codes, "codebook", version)
     tables["edges"] = log.write(edges, "edges", version)
-    log.commit(version, "final", tables)
+    log.commit(version, f"edges of version {version}", tables)
     return spark.read.parquet(tables["edges"])

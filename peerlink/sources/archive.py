@@ -98,9 +98,9 @@ def shard_elements(members: DataFrame) -> DataFrame:
     unpacked = members.withColumn("_g", gunzip_text()(F.col("payload"))).select(
         *[c for c in members.columns if c != "payload"], F.col("_g.ok").alias("ok"), F.col("_g.text").alias("text")
     )
-    bare = F.from_json(F.col("text"), "ARRAY<STRING>")
+    bare = F.from_json(F.col("text"), "ARRAY<STRING>", {"allowSingleQuotes": "false"})
     wrapped = F.from_json(F.col("text"), "items ARRAY<STRING>, _corrupt STRING", _CORRUPT)["items"]
-    elements = F.when(F.ltrim(F.col("text")).startswith("["), bare).otherwise(wrapped)
+    elements = F.when(F.col("text").rlike(r"^\s*\["), bare).otherwise(wrapped)
     return unpacked.withColumn("elements", F.when(F.col("ok"), elements))
 
 

@@ -36,8 +36,9 @@ def write_ntriples(triples: DataFrame, path: str, overwrite: bool = False) -> st
 
 
 def _unescape(c):
+    """Undo string escapes; escaped backslashes are set aside first, so none of them starts another escape."""
     out = c
-    for search, repl in (('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\\\\", "\\")):
+    for search, repl in (("\\\\", "\0"), ('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\0", "\\")):
         out = F.replace(out, F.lit(search), F.lit(repl))
     return out
 

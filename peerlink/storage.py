@@ -2,8 +2,7 @@
 
 Every job that materialises a stage writes it under one folder of its own.  The
 folder is either given by the caller or made under the shared checkpoint folder
-that the cluster names in ``spark.checkpoint.dir`` (or, when that is unset, the
-session's warehouse folder), which all executors can reach.
+that the cluster names in ``spark.checkpoint.dir``, which all executors can reach.
 """
 
 from __future__ import annotations
@@ -15,17 +14,12 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared output folder: ``spark.checkpoint.dir``, else the warehouse folder.
-
-    Both are settings of the session that name storage every executor can reach.
-    """
+    """The session's shared output folder, ``spark.checkpoint.dir``; an error when none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "No output folder: pass one, or set spark.checkpoint.dir to a folder every executor can reach"

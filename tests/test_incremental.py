@@ -114,3 +114,27 @@ def test_a_small_batch_rewrites_only_the_buckets_it_touches(spark, tiny, scratch
         assert len(changed) == 1 and len(new) > 4
     combined = records.select(*review.columns).unionByName(review)
     assert_equal(log.read("index"), IndexBuild(spark, combined, base).index)
+
+
+def _part(spark, data: str, folder: str, name: str, condition: str) -> str:
+    """A folder like ``data`` whose table ``name`` has only the rows of ``condition``."""
+    for table in ("dump_records", "codebook", "archive_members"):
+        rows = spark.read.parquet(os.path.join(data, f"{table}.parquet"))
+        (rows.filter(condition) if table == name else rows).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+def test_later_deposits_and_other_cutoffs_neither_lose_nor_repeat_records(spark, tiny, scratch_dir):
+    early = _part(spark, tiny, os.path.join(scratch_dir, "early"), "dump_records", "deposited < '2023-04-10' and hash(doi) % 5 <> 0")
+    state = os.path.join(scratch_dir, "state")
+    incremental.incremental_index_update(spark, early, out_dir=state)
+    index = incremental.incremental_index_update(spark, tiny, cutoff="2023-02-15", out_dir=state)
+    assert_equal(index, IndexBuild.from_tables(spark, tiny).index)
+
+
+def test_an_archive_that_arrives_later_is_extracted_too(spark, small, scratch_dir):
+    some = _part(spark, small, os.path.join(scratch_dir, "some"), "archive_members", "position % 2 = 1")
+    state = os.path.join(scratch_dir, "state")
+    first = incremental.resume_archive_extraction(spark, some, out_dir=state)
+    assert_equal(first, archive.archive_review_edges(spark, some))
+    assert_equal(incremental.resume_archive_extraction(spark, small, out_dir=state), archive.archive_review_edges(spark, small))

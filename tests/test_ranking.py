@@ -28,3 +28,13 @@ def test_empty_inputs_rank_to_nothing(spark):
     df = spark.range(0).select(F.col("id").alias("n"), F.lit("x").alias("key"))
     assert global_rank(df, [F.desc("n")], ["key", "n"]).count() == 0
     assert top_n(df, 3, [F.desc("n")], ["key", "n"]).count() == 0
+
+
+def test_a_million_rows_get_each_rank_once(spark):
+    df = spark.range(1_000_000, numPartitions=16).select((F.col("id") % 1009).alias("n"), F.xxhash64("id").alias("key"))
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        ranked = global_rank(df, [F.desc("n"), F.asc("key")], ["key"])
+        assert tuple(ranked.agg(F.count("*"), F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()) == (10**6, 10**6, 1, 10**6)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
