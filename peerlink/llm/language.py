@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator
 
@@ -79,34 +78,60 @@ def _piece_names(pieces: str) -> list[str]:
     return [model.id_to_piece(i) for i in range(model.get_piece_size())]
 
 
-def word_likelihood(word: str, pieces: dict[str, tuple], longest: int, languages: int) -> tuple[float, ...]:
-    """Log-probability of a word per language, summed over every way to cut it into pieces.
+# Base of the polynomial hash by which runs of characters are looked up.
+_BASE = 0x9E3779B97F4A7C15
 
-    A forward pass over the characters: the probability of the first ``j``
-    characters is the sum, over each piece that ends there, of its probability
-    times that of the characters before it.  A character that no piece covers
-    counts as an unseen piece, the same for every language.
+
+def piece_tables(pieces: dict[str, tuple]) -> dict[int, tuple]:
+    """Per piece length, the pieces' hashes in order and their probabilities."""
+    import numpy as np
+
+    tables = {}
+    for size in {len(p) for p in pieces}:
+        own = [p for p in pieces if len(p) == size]
+        keys = np.array([sum((ord(c) + 1) * _BASE**i for i, c in enumerate(reversed(p))) % 2**64 for p in own], np.uint64)
+        order = np.argsort(keys)
+        tables[size] = keys[order], np.array([pieces[p] for p in own])[order]
+    return tables
+
+
+def word_likelihoods(words: list[str], tables: dict[int, tuple], languages: int):
+    """Log-probability of each word per language, summed over every way to cut it into pieces.
+
+    A forward pass over the characters, for all words of a length at once: the
+    probability of the first ``end`` characters is the sum, over each piece that
+    ends there, of its probability times that of the characters before it.  A
+    character that no piece covers counts as an unseen piece, the same for every language.
     """
-    size = len(word)
-    known = range(languages)
-    forward = [(1.0,) * languages]
-    scale = 0.0
-    for end in range(1, size + 1):
-        sums = [0.0] * languages
-        for start in range(max(0, end - longest), end):
-            found = pieces.get(word[start:end])
-            if found is not None:
-                before = forward[start]
-                for k in known:
-                    sums[k] += before[k] * found[k]
-        floor = [x * 1e-9 for x in forward[end - 1]]
-        forward.append(tuple(map(sum, zip(sums, floor))))
-        if end % 16 == 0:  # keep long words within the range of a float
-            top = max(forward[end])
-            scale += math.log(top)
-            for j in range(max(0, end - longest), end + 1):
-                forward[j] = tuple(max(x / top, 1e-290) for x in forward[j])
-    return tuple(math.log(x) + scale for x in forward[size])
+    import numpy as np
+
+    out = np.zeros((len(words), languages))
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        same = np.flatnonzero(sizes == size)
+        step = max(1, 1_000_000 // size)
+        for own in (same[i : i + step] for i in range(0, len(same), step)):
+            codes = np.array([words[i] for i in own], f"U{size}").view(np.uint32).reshape(-1, size).T.astype(np.uint64) + np.uint64(1)
+            forward = np.ones((size + 1, len(own), languages))
+            scale = np.zeros((len(own), 1))
+            for end in range(1, size + 1):
+                total = forward[end - 1] * 1e-9
+                key = np.zeros(len(own), np.uint64)
+                for length in range(1, min(end, max(tables)) + 1):
+                    key = key + codes[end - length] * np.uint64(pow(_BASE, length - 1, 2**64))
+                    if length in tables:
+                        keys, chances = tables[length]
+                        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                        hit = np.flatnonzero(keys[at] == key)
+                        total[hit] += forward[end - length][hit] * chances[at[hit]]
+                forward[end] = total
+                if end % 16 == 0:  # keep long words within the range of a float
+                    top = total.max(axis=1, keepdims=True)
+                    scale += np.log(top)
+                    low = max(0, end - max(tables))
+                    forward[low : end + 1] = np.maximum(forward[low : end + 1] / top, 1e-290)
+            out[own] = np.log(forward[size]) + scale
+    return out
 
 
 def identify(docs: DataFrame, model: dict, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -125,8 +150,7 @@ def identify(docs: DataFrame, model: dict, id: str = "doc_id", text: str = "text
         import pyarrow.compute as pc
 
         languages, pieces = shared.value["languages"], shared.value["pieces"]
-        longest = max(map(len, pieces), default=1)
-        known: dict[str, tuple] = {}
+        tables = piece_tables(pieces)
         for batch in batches:
             for part in slices(batch):
                 texts = pc.fill_null(part[1], "").cast(pa.large_string())
@@ -139,12 +163,7 @@ def identify(docs: DataFrame, model: dict, id: str = "doc_id", text: str = "text
                 at = lists.offsets.to_numpy() - lists.offsets[0].as_py()
                 coded = lists.flatten().dictionary_encode()
                 words = coded.dictionary.to_pylist()
-                if len(known) > 300_000:
-                    known.clear()
-                for w in words:
-                    if w not in known:
-                        known[w] = word_likelihood("▁" + w, pieces, longest, len(languages))
-                each = np.array([known[w] for w in words])[coded.indices.to_numpy()]
+                each = word_likelihoods(["▁" + w for w in words], tables, len(languages))[coded.indices.to_numpy()]
                 total = np.vstack([np.zeros((1, len(languages))), np.cumsum(each, axis=0)])
                 total = total[at[1:]] - total[at[:-1]]
                 best = total.argmax(axis=1)
