@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from peerlink.config import OCI_SUPPLIER_PREFIX
 from peerlink.operators.extract import RECORD_FIELDS
 from peerlink.plans.build import IndexBuild
-from peerlink.sources.archive import member_inventory, parse_records
+from peerlink.sources.archive import first_members, inventory_of, is_shard, member_inventory, parse_records, read_members, records_of
 from peerlink.sources.tables import read_archive_members, read_codebook, read_dump_records
 from peerlink.storage import Outputs
 
@@ -31,11 +31,18 @@ def parse_archive_records(
     ``malformed``, ``other_shape``, ``bad_gzip``, ``ignored``) beside them; returns
     the stored records.
     """
-    out = Outputs(spark, out_dir, "parse_archive_records")
     members = read_archive_members(spark, data_dir)
-    records = out.save(parse_records(members, max_members), "records")
-    out.save(member_inventory(members).groupBy("status").agg(F.count(F.lit(1)).alias("members")), "member_status")
-    return records
+    return records_of(_read_and_count(members, Outputs(spark, out_dir, "parse_archive_records"), max_members))
+
+
+def _read_and_count(members: DataFrame, out: Outputs, max_members: int | None = None) -> DataFrame:
+    """Store what the members hold, each payload read once, and the number of members per status."""
+    chosen = first_members(members, max_members)
+    read = out.save(read_members(chosen, strict=True), "members")
+    others = members.filter(~is_shard(F.col("member"))).select(F.lit("ignored").alias("status"))
+    statuses = inventory_of(read).select("status").unionByName(others)
+    out.save(statuses.groupBy("status").agg(F.count(F.lit(1)).alias("members")), "member_status")
+    return read
 
 
 def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +61,7 @@ def archive_review_edges(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = Outputs(spark, out_dir, "archive_review_edges")
     members = read_archive_members(spark, data_dir)
-    out.save(member_inventory(members).groupBy("status").agg(F.count(F.lit(1)).alias("members")), "member_status")
-    build = IndexBuild(spark, parse_records(members), read_codebook(spark, data_dir))
+    build = IndexBuild(spark, records_of(_read_and_count(members, out)), read_codebook(spark, data_dir))
     return out.save(build.edges, "edges")
 
 

@@ -4,7 +4,7 @@ The jobs are plain DataFrame plans and run on any session.  This helper only
 collects the settings they are tuned for: adaptive execution (runtime join
 choice, partition coalescing and splitting of skewed join partitions, which
 matters because a few works draw reviews from the whole dump), UTC session time
-and Arrow for the one pandas step (gunzip of archive members).
+and Arrow for reading archive members.
 """
 
 from __future__ import annotations

@@ -1,75 +1,101 @@
 """Records packed in dump archive members: ``.json.gz`` shards of registration records.
 
 A member table has one row per archive member (``member, archive, position,
-payload``).  Gunzip is the only step done in Python, one Arrow batch of members
-at a time; the JSON shape tests and the record parsing are JVM built-ins.
-
-A shard holds ``{"items": [record, ...]}`` or a bare ``[record, ...]``.  Its
-elements are first read as raw JSON text, so that one element of another kind
-cannot spoil the others, and each object element is then parsed with the
-record schema.  Keys are matched exactly; a field of the wrong type is null.
+payload``).  A shard holds ``{"items": [record, ...]}`` or a bare
+``[record, ...]``.  Gunzip and parsing happen in one pass over Arrow batches of
+members, one member at a time, and only the fields that the jobs use leave it.
+
+Parsing is strict JSON: text with anything after its value, single quotes or
+``NaN`` is malformed.  Of a repeated key the last value counts.  Keys are matched
+exactly, and a value of the wrong type is null on its own: an odd list element
+leaves its neighbours, and its record, as they are.
 """
 
 from __future__ import annotations
 
 import gzip
+import json
+import sys
 import zlib
-from functools import lru_cache
+from collections.abc import Iterator
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Executors get the parsing functions with the tasks that use them and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARD_SUFFIX = ".json.gz"
 
-# The record fields under the dump's own keys, then the same fields under the
-# lower-case names with '_' for '-' that the jobs use.
-RAW_RECORD_SCHEMA = (
-    "DOI STRING, URL STRING, type STRING, created STRUCT<`date-time`: STRING>, "
-    "relation STRUCT<`is-review-of`: ARRAY<STRUCT<id: STRING>>>, "
-    "author ARRAY<STRUCT<family: STRING, given: STRING, ORCID: STRING>>, "
-    "ISSN ARRAY<STRING>, `container-title` ARRAY<STRING>"
-)
-RECORD_STRUCT = (
-    "struct<doi:string,url:string,type:string,created:struct<date_time:string>,"
-    "relation:struct<is_review_of:array<struct<id:string>>>,"
-    "author:array<struct<family:string,given:string,orcid:string>>,"
-    "issn:array<string>,container_title:array<string>>"
+RECORD_SCHEMA = (
+    "doi STRING, url STRING, type STRING, created STRUCT<date_time: STRING>, "
+    "relation STRUCT<is_review_of: ARRAY<STRUCT<id: STRING>>>, "
+    "author ARRAY<STRUCT<family: STRING, given: STRING, orcid: STRING>>, "
+    "issn ARRAY<STRING>, container_title ARRAY<STRING>"
 )
 RECORD_COLUMNS = ["doi", "url", "type", "created", "relation", "author", "issn", "container_title"]
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
-
-
-def _gunzip_batch_function():
-    """The gunzip step as a function that is pickled by value.
-
-    It is defined inside this factory, so Python workers rebuild it from its
-    code and need only ``gzip``, ``zlib`` and ``pandas``, not this package.
-    """
-
-    def gunzip_batch(payload: pd.Series) -> pd.DataFrame:
-        ok, text = [], []
-        for blob in payload:
-            try:
-                text.append(gzip.decompress(blob).decode("utf-8"))
-                ok.append(True)
-            except (OSError, EOFError, zlib.error, UnicodeDecodeError, TypeError):
-                text.append(None)
-                ok.append(False)
-        return pd.DataFrame({"ok": ok, "text": text})
-
-    return gunzip_batch
+MEMBER_SCHEMA = "member STRING, archive STRING, position INT, status STRING, records BIGINT"
+
+# Records per Arrow batch that a task hands back.
+BATCH_RECORDS = 5000
+
+
+def _text(value) -> str | None:
+    """A JSON string; half of a surrogate pair, which UTF-8 cannot hold, becomes a question mark."""
+    if not isinstance(value, str):
+        return None
+    return value if value.isascii() else value.encode("utf-8", "replace").decode("utf-8")
+
+
+def _list(value, element) -> list | None:
+    return [element(v) for v in value] if isinstance(value, list) else None
+
+
+def _fields(value, **fields) -> dict | None:
+    """A JSON object as a struct: ``name=(key, reader)``."""
+    return {name: read(value.get(key)) for name, (key, read) in fields.items()} if isinstance(value, dict) else None
+
+
+def _record(value: dict) -> dict:
+    """The fields of a registration record under the names that the jobs use."""
+    return _fields(
+        value,
+        doi=("DOI", _text),
+        url=("URL", _text),
+        type=("type", _text),
+        created=("created", lambda v: _fields(v, date_time=("date-time", _text))),
+        relation=(
+            "relation",
+            lambda v: _fields(v, is_review_of=("is-review-of", lambda w: _list(w, lambda r: _fields(r, id=("id", _text))))),
+        ),
+        author=(
+            "author",
+            lambda v: _list(v, lambda a: _fields(a, family=("family", _text), given=("given", _text), orcid=("ORCID", _text))),
+        ),
+        issn=("ISSN", lambda v: _list(v, _text)),
+        container_title=("container-title", lambda v: _list(v, _text)),
+    )
 
 
-gunzip_batch = _gunzip_batch_function()
-gunzip_batch.__doc__ = "Gunzip each payload and decode it as UTF-8; ``ok`` is false when either step fails."
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
 
 
-@lru_cache(maxsize=1)
-def gunzip_text():
-    """:func:`gunzip_batch` as a pandas UDF (made on first use, when a session exists)."""
-    return pandas_udf(_gunzip_batch_function(), "ok BOOLEAN, text STRING")
+def read_shard(payload: bytes | None) -> tuple[str, list]:
+    """The status of a shard (see :func:`member_inventory`) and its elements."""
+    try:
+        text = gzip.decompress(payload).decode("utf-8")
+    except (OSError, EOFError, zlib.error, UnicodeDecodeError, TypeError):
+        return "bad_gzip", []
+    try:
+        data = json.loads(text, parse_int=float, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return "malformed", []
+    items = data.get("items") if isinstance(data, dict) else data
+    return ("records", items) if isinstance(items, list) else ("other_shape", [])
 
 
 def is_shard(member: Column) -> Column:
@@ -89,23 +115,38 @@ def first_members(members: DataFrame, max_members: int | None) -> DataFrame:
     return shards.join(chosen.select("member"), "member", "left_semi")
 
 
-def shard_elements(members: DataFrame) -> DataFrame:
-    """Members with ``ok`` (gunzipped to UTF-8) and ``elements``: the raw JSON of each shard element.
+def read_members(members: DataFrame, with_records: bool = True, strict: bool = False) -> DataFrame:
+    """Every member's inventory row and, ``with_records``, a row per record, from one pass over the payloads.
 
-    ``elements`` is null when the text is not a record shard: malformed JSON, or
-    JSON of another shape.
+    Inventory rows have a null ``item``; record rows have the 0-based ``item`` and
+    the record's fields, and null ``status`` and ``records``.  With ``strict`` a
+    shard that does not gunzip to UTF-8 text raises.
     """
-    unpacked = members.withColumn("_g", gunzip_text()(F.col("payload"))).select(
-        *[c for c in members.columns if c != "payload"], F.col("_g.ok").alias("ok"), F.col("_g.text").alias("text")
-    )
-    bare = F.from_json(F.col("text"), "ARRAY<STRING>", {"allowSingleQuotes": "false"})
-    wrapped = F.from_json(F.col("text"), "items ARRAY<STRING>, _corrupt STRING", _CORRUPT)["items"]
-    elements = F.when(F.col("text").rlike(r"^\s*\["), bare).otherwise(wrapped)
-    return unpacked.withColumn("elements", F.when(F.col("ok"), elements))
+    schema = f"{MEMBER_SCHEMA}, item INT, {RECORD_SCHEMA}"
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
 
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
 
-def _is_object(element: Column) -> Column:
-    return element.startswith("{")
+        for batch in batches:
+            for member, archive, position, payload in zip(*(batch[c] for c in ("member", "archive", "position", "payload"))):
+                own = {"member": member.as_py(), "archive": archive.as_py(), "position": position.as_py()}
+                shard = own["member"] is not None and own["member"].endswith(SHARD_SUFFIX)
+                status, items = read_shard(payload.as_py()) if shard else ("ignored", [])
+                if strict and status == "bad_gzip":
+                    raise ValueError(f"member is not gzip'd UTF-8 text: {own['member']}")
+                objects = [i for i, element in enumerate(items) if isinstance(element, dict)]
+                yield pa.RecordBatch.from_pylist([own | {"status": status, "records": len(objects)}], arrow)
+                for at in range(0, len(objects) if with_records else 0, BATCH_RECORDS):
+                    rows = [own | {"item": i} | _record(items[i]) for i in objects[at : at + BATCH_RECORDS]]
+                    yield pa.RecordBatch.from_pylist(rows, arrow)
+
+    return members.select("member", "archive", "position", "payload").mapInArrow(run, schema)
+
+
+def records_of(read: DataFrame) -> DataFrame:
+    """The record rows of :func:`read_members`."""
+    return read.filter("item is not null").select("member", "item", *RECORD_COLUMNS)
 
 
 def parse_records(members: DataFrame, max_members: int | None = None, strict: bool = True) -> DataFrame:
@@ -115,21 +156,12 @@ def parse_records(members: DataFrame, max_members: int | None = None, strict: bo
     a member that does not gunzip to UTF-8 text raises; otherwise it adds nothing,
     like malformed JSON or a shard of another shape.  Repeated records stay.
     """
-    shards = shard_elements(first_members(members, max_members))
-    if strict:
-        shards = shards.withColumn(
-            "elements",
-            F.when(F.col("ok"), F.col("elements")).otherwise(
-                F.raise_error(F.concat(F.lit("member is not gzip'd UTF-8 text: "), F.col("member")))
-            ),
-        )
-    items = shards.select("member", F.posexplode("elements").alias("item", "_e")).filter(_is_object(F.col("_e")))
-    parsed = items.select(
-        "member",
-        F.col("item").cast("int").alias("item"),
-        F.from_json(F.col("_e"), RAW_RECORD_SCHEMA).cast(RECORD_STRUCT).alias("_r"),
-    )
-    return parsed.select("member", "item", *[F.col(f"_r.{c}").alias(c) for c in RECORD_COLUMNS])
+    return records_of(read_members(first_members(members, max_members), strict=strict))
+
+
+def inventory_of(read: DataFrame) -> DataFrame:
+    """The inventory rows of :func:`read_members`."""
+    return read.filter("item is null").select("member", "archive", "position", "status", "records")
 
 
 def member_inventory(members: DataFrame) -> DataFrame:
@@ -140,26 +172,4 @@ def member_inventory(members: DataFrame) -> DataFrame:
     ``items`` array, or a bare array) or ``other_shape``.  records counts the
     object elements, as :func:`parse_records` emits them.
     """
-    shard = is_shard(F.col("member"))
-    read = shard_elements(members.filter(shard)).select(
-        "member", "archive", "position", "ok", "text", "elements"
-    )
-    valid_json = F.json_object_keys("text").isNotNull() | F.get_json_object("text", "$").isNotNull()
-    status = (
-        F.when(~F.col("ok"), F.lit("bad_gzip"))
-        .when(F.col("elements").isNotNull(), F.lit("records"))
-        .when(valid_json, F.lit("other_shape"))
-        .otherwise(F.lit("malformed"))
-    )
-    records = F.when(F.col("elements").isNull(), F.lit(0)).otherwise(F.size(F.filter("elements", _is_object)))
-    records = records.cast("bigint")
-    shards = read.select("member", "archive", "position", status.alias("status"), records.alias("records"))
-    others = members.filter(~shard).select(
-        "member", "archive", "position", F.lit("ignored").alias("status"), F.lit(0).cast("bigint").alias("records")
-    )
-    return shards.unionByName(others)
-
-
-def read_records(members: DataFrame, max_members: int | None = None) -> DataFrame:
-    """Records of the shard members of an archive member table (see :func:`parse_records`)."""
-    return parse_records(members, max_members)
+    return inventory_of(read_members(members, with_records=False))

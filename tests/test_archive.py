@@ -91,3 +91,42 @@ def test_max_members_keeps_the_first_in_archive_order(spark):
     ])
     assert sorted(r["doi"] for r in parse_records(members, max_members=1).collect()) == ["1"]
     assert parse_records(members, max_members=0).count() == 3
+
+
+# Made-up shards that a lenient reader takes for something else; the right answers come from Python's json.
+ODD_SHARDS = {
+    "newline-first": '\n [{"DOI": "1"}]',
+    "text-after": '[{"DOI": "1"}] x',
+    "second-value": '[{"DOI": "1"}], [{"DOI": "2"}]',
+    "single-quotes": "[{'DOI': '1'}]",
+    "string-with-brace": '["{\\"DOI\\": \\"1\\"}", {"DOI": "2"}]',
+    "numbers-for-text": '[{"DOI": 5, "URL": true, "type": "report"}]',
+    "repeated-key": '[{"DOI": "1", "DOI": "2"}]',
+    "items-null": '{"items": null}',
+    "plain-string": '"items"',
+    "long-number": '[{"n": ' + "9" * 5000 + ', "DOI": "1"}]',
+    "empty": "",
+}
+
+
+def test_odd_shards_are_read_as_json(spark):
+    members = make_members(spark, [(f"{name}.json.gz", gz(text)) for name, text in ODD_SHARDS.items()])
+    got = {(r["member"].removesuffix(".json.gz"), r["item"], r["doi"], r["url"], r["type"]) for r in parse_records(members).collect()}
+    assert got == {
+        ("newline-first", 0, "1", None, None), ("string-with-brace", 1, "2", None, None), ("numbers-for-text", 0, None, None, "report"),
+        ("repeated-key", 0, "2", None, None), ("long-number", 0, "1", None, None),
+    }
+    statuses = {r["member"].removesuffix(".json.gz"): r["status"] for r in member_inventory(members).collect()}
+    assert {n for n, s in statuses.items() if s == "malformed"} == {"text-after", "second-value", "single-quotes", "empty"}
+    assert {n for n, s in statuses.items() if s == "other_shape"} == {"items-null", "plain-string"}
+
+
+def test_an_odd_list_element_leaves_the_others(spark):
+    record = {
+        "DOI": "1", "relation": {"is-review-of": [{"id": "2"}, "3", {"id": 4}]}, "author": ["A", {"family": "B", "given": 1}], "ISSN": ["5", 6],
+        "created": "2020", "container-title": "T",
+    }
+    row = parse_records(make_members(spark, [("0.json.gz", gz(json.dumps([record])))])).first().asDict(recursive=True)
+    assert row["relation"] == {"is_review_of": [{"id": "2"}, None, {"id": None}]}
+    assert row["author"] == [None, {"family": "B", "given": None, "orcid": None}]
+    assert (row["issn"], row["created"], row["container_title"]) == (["5", None], None, None)
