@@ -65,6 +65,18 @@ def test_lines_keep_the_first_of_equal_and_similar_ones(spark, make_docs, out):
     assert len(line) > SHINGLE
 
 
+def test_near_copies_among_many_lines_of_one_template(spark, make_docs, out):
+    # Made-up lines: all share 125 characters, and two of each number share most of the rest.
+    pick = random.Random(2)
+    made = lambda size: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(size))
+    template, lines = made(125), []
+    for _ in range(150):
+        own = made(25)
+        lines += [f"{template}{own}", f"{template}{own[:-8]}{made(8)}"]
+    found = drop_repeated_lines(make_docs(list(enumerate(lines))), out).collect()
+    assert {r["doc_id"] for r in found if r["text"]} == set(range(0, 300, 2))
+
+
 def test_no_lines_at_all(spark, make_docs, out):
     assert drop_repeated_lines(make_docs([]), out).count() == 0
     assert shared_passages(make_docs(ODD), Outputs(spark, None, "test")).count() == 0
