@@ -65,6 +65,12 @@ def test_lines_keep_the_first_of_equal_and_similar_ones(spark, make_docs, out):
     assert len(line) > SHINGLE
 
 
+def test_short_lines_that_differ_in_one_digit(make_docs, out):
+    # Made-up lines of under 60 characters.
+    rows = [(1, "made up for this test: item number 4711 was sent on Monday"), (2, "made up for this test: item number 4731 was sent on Monday")]
+    assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(make_docs(rows), out).collect()} == {1: rows[0][1], 2: ""}
+
+
 def test_near_copies_among_many_lines_of_one_template(spark, make_docs, out):
     # Made-up lines: all share 125 characters, and two of each number share most of the rest.
     pick = random.Random(2)
