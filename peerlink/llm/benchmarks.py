@@ -12,8 +12,9 @@ from peerlink.storage import Outputs
 # Words between the windows of a document.
 STRIDE = 4
 
-# Window lengths in words; an item is looked for with the longest that leaves room for any alignment.
-SIZES = (4, 8, 16, 32, 64)
+# Window lengths in words, and the words of the shortest item looked for with each.  A copy that reaches ``SIMILARITY``
+# lacks at most a ninth of the item's shingles, so one of its unchanged stretches has room for a window at any alignment.
+SIZES = {4: 7, 8: 19, 16: 35}
 
 # Bits in which the fingerprints of a window and of an item's may differ.
 DISTANCE = 3
@@ -68,7 +69,7 @@ def window_fingerprints(rows: DataFrame, keys: list[str], sizes: list[int]) -> D
 
 def item_fingerprints(items: DataFrame) -> DataFrame:
     """SimHash of every window of an item (``item``, ``words``) of the size it is looked for with."""
-    size = reduce(lambda rest, s: F.when(F.size("words") >= s + STRIDE - 1, s).otherwise(rest), SIZES, F.lit(None))
+    size = reduce(lambda rest, s: F.when(F.size("words") >= SIZES[s], s).otherwise(rest), SIZES, F.lit(None))
     shifted = items.withColumn("own", size).where("own is not null").select(
         "item", "own", F.posexplode(F.transform(F.sequence(F.lit(1), F.lit(STRIDE)), lambda i: F.slice("words", i, F.size("words")))).alias("shift", "words")
     )
@@ -87,12 +88,11 @@ def contained_items(
 ) -> DataFrame:
     """Benchmark items found in documents: ``id``, ``item``, and its best place: ``start`` (word), ``similarity``.
 
-    Windows of a document about as long as an item are candidates if their
-    SimHash is within ``DISTANCE`` bits of that of a part of the item, at any
+    Windows of a document are candidates if their SimHash is within ``DISTANCE`` bits of that of a part of the item, at any
     alignment.  The passage of the item's length in that place then counts if
     its similarity to the item is at least ``SIMILARITY``: the generalised
     Jaccard similarity of their five-word shingles, weighted by how often they
-    occur.  Every verbatim copy is found.  Case does not matter.  Items of under
+    occur.  Every such copy is found.  Case does not matter.  Items of under
     seven words, and null ones, are too short to tell and match nothing.
     """
     texts = items.select(F.col(item).alias("item"), _words(F.col(item_text)).alias("words")).distinct()
