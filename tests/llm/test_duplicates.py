@@ -8,7 +8,7 @@ import numpy as np
 
 from peerlink.llm.components import connected_components
 from peerlink.llm.lines import SHINGLE, drop_repeated_lines
-from peerlink.llm.passages import compact_windows, shared_passages
+from peerlink.llm.passages import common_passage, compact_windows, shared_passages
 from peerlink.llm.simhash import near_fingerprint_links, simhash_classes
 from peerlink.storage import Outputs
 
@@ -109,3 +109,16 @@ def test_a_passage_in_many_documents_reaches_each(make_docs, out):
     found = shared_passages(make_docs(rows), out).collect()
     assert {r["doc"] for r in found} | {r["doc2"] for r in found} == set(range(30))
     assert all(r["similarity"] >= 0.8 and r["length"] >= 50 for r in found)
+
+
+def test_header_and_footer_around_different_texts(make_docs, out):
+    header, footer = (invented_text(k, 60).replace("\n", " ") for k in (71, 72))
+    rows = [(i, f"{header} {invented_text(80 + i, 200)} {footer}") for i in range(2)]
+    found = shared_passages(make_docs(rows), out).collect()
+    assert {round(r["start"] / 260) for r in found} == {0, 1}
+    assert all(60 <= r["length"] < 75 for r in found)
+
+
+def test_halves_of_a_stretch_in_places_far_apart():
+    words = [f"w{i}" for i in range(16)]
+    assert common_passage(words, words[:10] + [f"other{i}" for i in range(200)] + words[6:]) is not None
