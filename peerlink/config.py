@@ -24,10 +24,6 @@ XSD = "http://www.w3.org/2001/XMLSchema#"
 # Text written for a time span that cannot be computed.
 INVALID_DATES = "Invalid dates"
 
-# Above this many entries the codebook is not inlined into the plan as a map
-# literal; OCIs are then encoded through a shuffle join on characters instead.
-MAX_INLINE_CODEBOOK = 100_000
-
 
 def utc_now_iso() -> str:
     """The current UTC time as ISO text ending in ``Z``, for a run-time ``prov_date``."""

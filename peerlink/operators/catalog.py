@@ -59,21 +59,21 @@ def rows_fully_in_catalog(index: DataFrame, dois: DataFrame) -> DataFrame:
     return rows_in_catalog(rows_in_catalog(index, dois, "cited_doi"), dois, "citing_doi")
 
 
-def dois_in_catalog(index: DataFrame, dois: DataFrame) -> DataFrame:
-    """The distinct catalogue DOIs with the role they play in the index (same as :func:`dois_by_role`)."""
-    return dois_by_role(index, dois)
+def catalog_gaps(index: DataFrame, dois: DataFrame) -> DataFrame:
+    """Review and work DOIs of the index that no catalogue row has: ``role, doi, citations, url``.
 
-
-def citations_with_work_in_catalog(index: DataFrame, dois: DataFrame) -> DataFrame:
-    return rows_in_catalog(index, dois, "cited_doi")
-
-
-def citations_with_review_in_catalog(index: DataFrame, dois: DataFrame) -> DataFrame:
-    return rows_in_catalog(index, dois, "citing_doi")
-
-
-def citations_fully_in_catalog(index: DataFrame, dois: DataFrame) -> DataFrame:
-    return rows_fully_in_catalog(index, dois)
+    ``citations`` counts distinct OCIs and ``url`` is the smallest non-empty one of
+    the DOI in that role.  Index rows are summed up per DOI before they meet the
+    catalogue, so a heavily reviewed work is one row there.
+    """
+    ends = F.array(
+        F.struct(F.lit("reviews").alias("role"), F.col("citing_doi").alias("doi"), "oci", F.col("citing_url").alias("url")),
+        F.struct(F.lit("works").alias("role"), F.col("cited_doi").alias("doi"), "oci", F.col("cited_url").alias("url")),
+    )
+    known = index.select(F.inline(ends)).groupBy("role", "doi").agg(
+        F.count_distinct("oci").alias("citations"), F.min(F.nullif("url", F.lit(""))).alias("url")
+    )
+    return known.join(distinct_dois(dois), "doi", "left_anti").select("role", "doi", "citations", "url")
 
 
 def catalog_size(dois: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlink.config import MAX_INLINE_CODEBOOK
 from peerlink.functions.dois import non_empty
 from peerlink.functions.oci import code_map_literal, doi_chars
 
@@ -67,40 +66,10 @@ def extend_codebook(codebook: DataFrame, chars: DataFrame) -> DataFrame:
     return known.select("c", "code", F.lit(False).alias("added")).unionByName(added)
 
 
-def codebook_map(codebook: DataFrame, limit: int = MAX_INLINE_CODEBOOK) -> Column | None:
-    """The codebook as a map literal, or None when it has more than ``limit`` entries.
+def codebook_map(codebook: DataFrame) -> Column:
+    """The codebook as a lookup table for :func:`~peerlink.functions.oci.encode_doi`.
 
-    A codebook holds one row per character, so it is bounded by the alphabet; the
-    guard keeps an unexpectedly large one out of the plan.
+    It is collected and becomes a constant of the plan, whatever its size: a
+    codebook has one row per character, so the alphabet bounds it, and not the number of DOIs.
     """
-    rows = codebook.select("c", "code").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return code_map_literal((r["c"], r["code"]) for r in rows)
-
-
-def encode_dois_by_join(dois: DataFrame, column: str, codebook: DataFrame, prefix: str) -> DataFrame:
-    """Encode the distinct values of ``column`` through a join with ``codebook``.
-
-    The path for codebooks too large to inline: characters are exploded with their
-    positions, joined to their codes and reassembled per DOI.  Returns
-    ``(column, <column>_code)``.
-    """
-    distinct = dois.select(F.col(column).alias("_doi")).filter(F.col("_doi").isNotNull()).distinct()
-    chars = distinct.select("_doi", F.posexplode(doi_chars("_doi")).alias("_pos", "c"))
-    coded = chars.join(codebook.select("c", "code"), "c", "left").withColumn(
-        "code",
-        F.coalesce(
-            F.col("code"),
-            F.raise_error(F.concat(F.lit("character missing from the codebook: "), F.col("c"))).cast("string"),
-        ),
-    )
-    joined = coded.groupBy("_doi").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_pos", "code"))), lambda s: s["code"]), "").alias(
-            "_digits"
-        )
-    )
-    return distinct.join(joined, "_doi", "left").select(
-        F.col("_doi").alias(column),
-        F.concat(F.lit(prefix), F.coalesce(F.col("_digits"), F.lit(""))).alias(f"{column}_code"),
-    )
+    return code_map_literal((r["c"], r["code"]) for r in codebook.select("c", "code").collect())

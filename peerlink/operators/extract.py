@@ -10,7 +10,7 @@ from peerlink.functions.authors import format_authors
 from peerlink.functions.dates import created_date
 from peerlink.functions.dois import non_empty
 from peerlink.functions.oci import oci
-from peerlink.operators.codebook import codebook_map, encode_dois_by_join
+from peerlink.operators.codebook import codebook_map
 
 REVIEW_TYPE = "peer-review"
 # The record fields the extraction reads; every other field is pruned at the scan.
@@ -52,28 +52,9 @@ def review_edge_rows(records: DataFrame) -> DataFrame:
     ).filter(non_empty("cited_doi"))
 
 
-def with_oci(
-    edge_rows: DataFrame,
-    codebook: DataFrame,
-    prefix: str = OCI_SUPPLIER_PREFIX,
-    code_map: Column | None = None,
-) -> DataFrame:
-    """Prepend the OCI of each edge, encoding with ``codebook`` (``c, code``).
-
-    A codebook of bounded size is inlined as a map literal (no shuffle); a larger
-    one is joined on characters.  ``code_map`` passes a literal built already.
-    """
-    if code_map is None:
-        code_map = codebook_map(codebook)
-    if code_map is not None:
-        return edge_rows.select(oci("citing_doi", "cited_doi", code_map, prefix).alias("oci"), *EDGE_COLUMNS[1:])
-    citing = encode_dois_by_join(edge_rows, "citing_doi", codebook, prefix)
-    cited = encode_dois_by_join(edge_rows, "cited_doi", codebook, prefix)
-    joined = edge_rows.join(citing, "citing_doi", "left").join(cited, "cited_doi", "left")
-    return joined.select(
-        F.concat(F.lit("oci:"), F.col("citing_doi_code"), F.lit("-"), F.col("cited_doi_code")).alias("oci"),
-        *EDGE_COLUMNS[1:],
-    )
+def with_oci(edge_rows: DataFrame, code_map: Column, prefix: str = OCI_SUPPLIER_PREFIX) -> DataFrame:
+    """Prepend the OCI of each edge, with the codes of :func:`~peerlink.operators.codebook.codebook_map`."""
+    return edge_rows.select(oci("citing_doi", "cited_doi", code_map, prefix).alias("oci"), *edge_rows.columns)
 
 
 def smallest_row_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -95,7 +76,7 @@ def dedupe_by_oci(edges: DataFrame) -> DataFrame:
 
 def review_edges(records: DataFrame, codebook: DataFrame, prefix: str = OCI_SUPPLIER_PREFIX) -> DataFrame:
     """Deduplicated review edges of ``records`` with OCIs from an extended ``codebook``."""
-    return dedupe_by_oci(with_oci(review_edge_rows(records), codebook, prefix))
+    return dedupe_by_oci(with_oci(review_edge_rows(records), codebook_map(codebook), prefix))
 
 
 def work_rows(records: DataFrame) -> DataFrame:

@@ -35,13 +35,19 @@ def parse_archive_records(
     return records_of(_read_and_count(members, Outputs(spark, out_dir, "parse_archive_records"), max_members))
 
 
+def member_status(read: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """Members per status; ``read`` comes from :func:`~peerlink.sources.archive.read_members`, ``others`` has more statuses."""
+    statuses = inventory_of(read).select("status")
+    statuses = statuses if others is None else statuses.unionByName(others)
+    return statuses.groupBy("status").agg(F.count(F.lit(1)).alias("members"))
+
+
 def _read_and_count(members: DataFrame, out: Outputs, max_members: int | None = None) -> DataFrame:
     """Store what the members hold, each payload read once, and the number of members per status."""
     chosen = first_members(members, max_members)
     read = out.save(read_members(chosen, strict=True), "members")
     others = members.filter(~is_shard(F.col("member"))).select(F.lit("ignored").alias("status"))
-    statuses = inventory_of(read).select("status").unionByName(others)
-    out.save(statuses.groupBy("status").agg(F.count(F.lit(1)).alias("members")), "member_status")
+    out.save(member_status(read, others), "member_status")
     return read
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlink.operators import authors as au
+from peerlink.operators import people
 from peerlink.operators.index import one_row_per_review
-from peerlink.plans.build import INDEX_CTES, IndexBuild
+from peerlink.plans.build import INDEX_CTES, IndexBuild, sql_strip
+from peerlink.sources.tables import read_dump_records
 
 DEFAULT_EDGES = [1, 2, 5, 10, 20, 10000]
 DEFAULT_SHARE_EDGES = [10, 20, 100, 10000]
@@ -91,6 +93,11 @@ def reviews_by_author_count(spark: SparkSession, data_dir: str, min_authors: int
     return au.reviews_by_author_count(_counts(spark, data_dir), min_authors)
 
 
+def reviewer_author_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who openly reviews whose work, by ORCID, so that self-reviews and mutual reviewing can be found."""
+    return people.reviewer_author_links(read_dump_records(spark, data_dir))
+
+
 # SQL (DuckDB) stating the results of the jobs above, for tests.
 _MISSING = "(author_info IS NULL OR author_info IN ('', 'n/a'))"
 _PCT = "CAST(100.0 * ({}) / NULLIF({}, 0) AS DOUBLE)"
@@ -180,3 +187,17 @@ SELECT CASE WHEN cited_venue IS NULL OR cited_venue = '' THEN 'n/a' ELSE cited_v
        CAST(count_if(NOT {_MISSING} AND strpos(author_info, 'ORCID') > 0) AS BIGINT) AS with_orcid,
        {_PCT.format("count_if(NOT " + _MISSING + " AND strpos(author_info, 'ORCID') > 0)", "count(*)")} AS orcid_pct
 FROM rv GROUP BY 1"""
+_KEY = "lower(trim({}, chr(10) || '.'))"
+REVIEWER_AUTHOR_LINKS_SQL = f"""WITH reviews AS (
+  SELECT r.doi AS review, {_KEY.format("u.t.id")} AS work, lower({sql_strip("p.a.orcid")}) AS person
+  FROM dump_records r, unnest(r.relation.is_review_of) AS u(t), unnest(r.author) AS p(a)
+  WHERE r.type = 'peer-review' AND r.doi <> ''),
+works AS (
+  SELECT {_KEY.format("r.doi")} AS work, lower({sql_strip("p.a.orcid")}) AS person
+  FROM dump_records r, unnest(r.author) AS p(a)
+  WHERE r.type IS DISTINCT FROM 'peer-review' AND r.doi <> '' AND r.url <> ''),
+links AS (
+  SELECT r.person AS reviewer_orcid, w.person AS author_orcid, count(DISTINCT review) AS reviews, count(DISTINCT work) AS works
+  FROM reviews r JOIN works w USING (work) WHERE r.person <> '' AND w.person <> '' GROUP BY ALL)
+SELECT *, EXISTS (SELECT 1 FROM links o WHERE o.reviewer_orcid = l.author_orcid AND o.author_orcid = l.reviewer_orcid) AS mutual
+FROM links l"""

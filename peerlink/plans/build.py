@@ -19,14 +19,13 @@ from peerlink.config import (
     DEFAULT_PROV_AGENT,
     DEFAULT_PROV_DATE,
     DEFAULT_SOURCE,
-    MAX_INLINE_CODEBOOK,
     OCI_SUPPLIER_PREFIX,
 )
 from peerlink.operators.codebook import dois_chars, extend_codebook
 from peerlink.operators.extract import RECORD_FIELDS, dedupe_by_oci, review_edge_rows, with_oci, work_rows
 from peerlink.operators.index import build_index, distinct_rows
 from peerlink.functions.dois import normalize_doi
-from peerlink.functions.oci import code_map_literal
+from peerlink.functions.oci import code_map_literal, encode_doi
 from peerlink.sources.tables import read_codebook, read_dump_records
 
 EXTENDED_CODEBOOK_SCHEMA = "c STRING, code STRING, added BOOLEAN"
@@ -50,7 +49,6 @@ class IndexBuild:
         source: str = DEFAULT_SOURCE,
         prov_date: str = DEFAULT_PROV_DATE,
         extra_dois: list[tuple[DataFrame, str]] | None = None,
-        inline_limit: int = MAX_INLINE_CODEBOOK,
     ):
         self.spark = spark
         self.records = records.select(*RECORD_FIELDS)
@@ -60,7 +58,6 @@ class IndexBuild:
         self.source = source
         self.prov_date = prov_date
         self.extra_dois = extra_dois or []
-        self.inline_limit = inline_limit
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **params) -> "IndexBuild":
@@ -78,13 +75,10 @@ class IndexBuild:
         return chars.distinct()
 
     @cached_property
-    def _extension(self) -> tuple[DataFrame, Column | None]:
-        extended = extend_codebook(self.codebook, self._characters())
-        rows = extended.limit(self.inline_limit + 1).collect()
-        if len(rows) <= self.inline_limit:
-            table = self.spark.createDataFrame(rows, EXTENDED_CODEBOOK_SCHEMA)
-            return table, code_map_literal((r["c"], r["code"]) for r in rows)
-        return extended, None
+    def _extension(self) -> tuple[DataFrame, Column]:
+        rows = extend_codebook(self.codebook, self._characters()).collect()
+        table = self.spark.createDataFrame(rows, EXTENDED_CODEBOOK_SCHEMA)
+        return table, code_map_literal((r["c"], r["code"]) for r in rows)
 
     @property
     def extended_codebook(self) -> DataFrame:
@@ -92,13 +86,17 @@ class IndexBuild:
         return self._extension[0]
 
     @property
-    def code_map(self) -> Column | None:
+    def code_map(self) -> Column:
         return self._extension[1]
 
+    def with_oci(self, edge_rows: DataFrame) -> DataFrame:
+        """``edge_rows`` with their OCIs in this build's codebook; further columns stay."""
+        return with_oci(edge_rows, self.code_map, self.prefix)
+
     @cached_property
     def oci_edge_rows(self) -> DataFrame:
         """Edge rows with their OCIs, before deduplication."""
-        return with_oci(self.edge_rows, self.extended_codebook.select("c", "code"), self.prefix, self.code_map)
+        return self.with_oci(self.edge_rows)
 
     @cached_property
     def edges(self) -> DataFrame:
@@ -125,13 +123,7 @@ class IndexBuild:
 
     def encode(self, df: DataFrame, column: str, alias: str = "code") -> DataFrame:
         """``df`` with the digit string of ``column`` under ``alias``, with this build's codebook."""
-        from peerlink.functions.oci import encode_doi
-        from peerlink.operators.codebook import encode_dois_by_join
-
-        if self.code_map is not None:
-            return df.withColumn(alias, encode_doi(F.col(column), self.code_map, self.prefix))
-        coded = encode_dois_by_join(df, column, self.extended_codebook.select("c", "code"), self.prefix)
-        return df.join(coded, column, "left").withColumnRenamed(f"{column}_code", alias)
+        return df.withColumn(alias, encode_doi(F.col(column), self.code_map, self.prefix))
 
 
 # SQL (DuckDB dialect) stating the stages above, over tables registered as
@@ -140,7 +132,7 @@ class IndexBuild:
 _SQL_SPACE = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
-def _sql_strip(expr: str) -> str:
+def sql_strip(expr: str) -> str:
     return f"regexp_replace({expr}, '^{_SQL_SPACE}+|{_SQL_SPACE}+$', '', 'g')"
 
 
@@ -163,8 +155,8 @@ def index_sql_ctes(
     ``extra_chars`` is a SQL ``UNION ALL SELECT ... AS ch`` fragment adding
     characters the codebook extension must cover.
     """
-    family = _sql_strip("a.family")
-    given = _sql_strip("a.given")
+    family = sql_strip("a.family")
+    given = sql_strip("a.given")
     name = (
         f"CASE WHEN coalesce({family}, '') <> '' AND coalesce({given}, '') <> '' "
         f"THEN {family} || ', ' || {given} ELSE coalesce({family}, '') END"

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlink.operators import catalog as ct
 from peerlink.plans.build import INDEX_CTES, IndexBuild
 from peerlink.sources.tables import read_catalog_rows
+from peerlink.sources.zipped import read_catalog
+from peerlink.storage import Outputs
 
 
 def _dois(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,19 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return ct.catalog_coverage(IndexBuild.from_tables(spark, data_dir).index, _dois(spark, data_dir))
 
 
+def catalog_gaps(
+    spark: SparkSession, data_dir: str, archives: list[str] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Reviews and reviewed works of the index that the catalogue lacks, to be submitted to it.
+
+    ``archives`` are the ZIP files of the catalogue's CSV export; without them the
+    catalogue table of ``data_dir`` is used.  The list is written as table ``gaps``.
+    """
+    dois = read_catalog(spark, archives) if archives else _dois(spark, data_dir)
+    gaps = ct.catalog_gaps(IndexBuild.from_tables(spark, data_dir).index, dois)
+    return Outputs(spark, out_dir, "catalog_gaps").save(gaps, "gaps")
+
+
 def coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the index survives when its works, then both ends, must be in the catalogue."""
     index = IndexBuild.from_tables(spark, data_dir).distinct_index
@@ -117,3 +132,10 @@ CATALOG_COUNTS_SQL = INDEX_CTES + _CAT + """
 SELECT CAST(count(*) FILTER (WHERE doi IN (SELECT citing_doi FROM idx)) AS BIGINT) AS "Peer Reviews",
        CAST(count(*) FILTER (WHERE doi IN (SELECT cited_doi FROM idx)) AS BIGINT) AS "Articles"
 FROM catd"""
+CATALOG_GAPS_SQL = INDEX_CTES + """
+, found AS (SELECT DISTINCT regexp_extract(id, 'doi:([^ ]*)', 1) AS doi FROM catalog_rows),
+ends AS (
+  SELECT 'reviews' AS role, citing_doi AS doi, oci, citing_url AS url FROM dindex
+  UNION ALL SELECT 'works', cited_doi, oci, cited_url FROM dindex)
+SELECT role, doi, count(DISTINCT oci) AS citations, min(nullif(url, '')) AS url
+FROM ends WHERE doi NOT IN (SELECT doi FROM found WHERE doi <> '') GROUP BY role, doi"""

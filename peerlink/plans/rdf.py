@@ -8,7 +8,7 @@ from peerlink.config import CITO, DEFAULT_BASE_URL, DEFAULT_PROV_AGENT, DEFAULT_
 from peerlink.operators import rdf
 from peerlink.plans.build import INDEX_CTES, IndexBuild
 from peerlink.sources.rdf import write_ntriples
-from peerlink.storage import Outputs
+from peerlink.storage import Outputs, Publication
 
 
 def _index(spark: SparkSession, data_dir: str, prov_agent: str, source: str, prov_date: str) -> DataFrame:
@@ -45,16 +45,17 @@ def publish_rdf(
 ) -> DataFrame:
     """Distinct data and/or provenance triples of the index, written as an N-Triples document.
 
-    The triples are stored once as a table under a new folder of ``out_dir``,
-    and the document ``triples.nt`` is written from it; the table is returned.
-    An existing document is refused unless ``overwrite``, in which case the new
-    one is written beside it (see :func:`~peerlink.sources.rdf.write_ntriples`).
+    The triples are stored once as a table, which is returned, and published as
+    ``triples.nt`` in ``out_dir``.  A folder with a published document is refused
+    before any work, unless ``overwrite`` replaces it (see
+    :class:`~peerlink.storage.Publication`).
     """
-    out = Outputs(spark, out_dir, "publish_rdf")
+    out = Outputs(spark, None, "publish_rdf")
+    release = Publication(spark, out_dir or out.path("release"), overwrite)
     index = _index(spark, data_dir, DEFAULT_PROV_AGENT, DEFAULT_SOURCE, DEFAULT_PROV_DATE)
-    triples = Outputs(spark, None, "publish_rdf").save(rdf.index_triples(index, base_url, include_data, include_prov),
-                                                     "triples")
-    write_ntriples(triples, out.path("triples.nt"), overwrite)
+    triples = out.save(rdf.index_triples(index, base_url, include_data, include_prov), "triples")
+    write_ntriples(triples, release.path("triples.nt"))
+    release.finish()
     return triples
 
 

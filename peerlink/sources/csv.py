@@ -14,18 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 # An unquoted empty field is null and a quoted one ("") is ''.  Spark turns a
 # field equal to the null marker into null, so the marker for reading is a
-# control character that stage tables never hold, and '' stays ''.
+# text that tables never hold, and '' stays ''.  The line separator is fixed, as
+# Spark would otherwise guess it from the first line break, which may lie in a field.
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
+    "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "mode": "FAILFAST",
-    "nullValue": "\u0000",
+    "nullValue": "\u0000null\u0000",
     "emptyValue": "",
 }
 WRITE_OPTIONS = {
     "header": "true",
+    "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -33,6 +38,8 @@ WRITE_OPTIONS = {
     "nullValue": "",
 }
 
+FILE_ROWS = 500_000
+
 
 def string_schema(columns: list[str]) -> str:
     return ", ".join(f"`{c}` STRING" for c in columns)
@@ -60,12 +67,14 @@ def read_codebook_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV files with a header under ``path``.
 
+    A file with line breaks in its fields is read by one task, so none gets more
+    than ``FILE_ROWS`` rows.
     ``mode`` is ``errorifexists`` (refuse an existing output), ``append`` or
     ``ignore``; an existing output is never removed.
     """
     if mode not in ("errorifexists", "error", "append", "ignore"):
         raise ValueError("mode must be errorifexists, append or ignore")
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", FILE_ROWS).csv(path)
 
 
 def union_chunks(frames: list[DataFrame]) -> DataFrame:

@@ -7,8 +7,6 @@ single task has to gather all triples.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,30 +15,17 @@ from peerlink.functions.rdf import ntriples_line
 _LINE = r'^<([^>]*)> <([^>]*)> (?:<([^>]*)>|"((?:[^"\\]|\\.)*)"\^\^<([^>]*)>) \.$'
 
 
-def write_ntriples(triples: DataFrame, path: str, overwrite: bool = False) -> str:
-    """Write one N-Triples statement per row under ``path`` and return the folder written.
-
-    An existing document is refused, or with ``overwrite`` replaced by a new one
-    in a sibling folder (``<path>-<id>``); an existing output is never removed.
-    """
+def write_ntriples(triples: DataFrame, path: str) -> None:
+    """Write one N-Triples statement per row under ``path``; an existing document is refused."""
     lines = triples.select(ntriples_line("subject", "predicate", "object", "datatype").alias("value"))
-    try:
-        lines.write.mode("errorifexists").text(path)
-        return path
-    except Exception as exc:
-        if not overwrite or "PATH_ALREADY_EXISTS" not in str(exc) and "already exists" not in str(exc):
-            raise
-    fresh = f"{path.rstrip('/')}-{uuid.uuid4().hex[:8]}"
-    lines.write.mode("errorifexists").text(fresh)
-    return fresh
+    lines.write.mode("errorifexists").text(path)
 
 
 def _unescape(c):
-    """Undo string escapes; escaped backslashes are set aside first, so none of them starts another escape."""
-    out = c
-    for search, repl in (("\\\\", "\0"), ('\\"', '"'), ("\\n", "\n"), ("\\r", "\r"), ("\0", "\\")):
-        out = F.replace(out, F.lit(search), F.lit(repl))
-    return out
+    """Undo string escapes in one pass: a backslash and what follows it are read together."""
+    parts = F.regexp_extract_all(c, F.lit(r"(?s)\\.|[^\\]+"), F.lit(0))
+    one = lambda p: F.when(p == "\\n", "\n").when(p == "\\r", "\r").when(p.startswith("\\"), F.substring(p, 2, 1)).otherwise(p)
+    return F.array_join(F.transform(parts, one), "")
 
 
 def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
@@ -67,6 +52,6 @@ def read_ntriples(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_turtle(triples: DataFrame, path: str, overwrite: bool = False) -> str:
+def write_turtle(triples: DataFrame, path: str) -> None:
     """Write the triples as a Turtle document: N-Triples statements, which are valid Turtle."""
-    return write_ntriples(triples, path, overwrite)
+    write_ntriples(triples, path)

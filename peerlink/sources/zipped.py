@@ -5,12 +5,13 @@ Python data source lists the members on the driver (names and sizes only, from
 each archive's central directory) and cuts them into partitions of about
 ``target_bytes`` of members in archive order.  Each task opens its archive and
 reads only its own members, so the archives must lie on storage that every
-executor can reach under the same path.
+executor can reach under the same path or URI.
 
 ``zip_members`` yields ``member, archive, position, payload`` (the member bytes
 as stored, the same shape as the ``archive_members`` table).  ``zip_csv``
-yields the first column of every CSV member, read with a real CSV parser since
-quoted fields may hold newlines.
+yields the ``id`` column of every CSV member (the first one if none has that
+name), read row by row with a real CSV parser since quoted fields may hold
+newlines; a field can have any length.
 """
 
 from __future__ import annotations
@@ -18,15 +19,22 @@ from __future__ import annotations
 import csv
 import io
 import os
+import sys
 import zipfile
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from peerlink.operators.catalog import catalog_dois
+from peerlink.sources import files
 from peerlink.sources.tables import ARCHIVE_SCHEMA
 
+# Executors get the readers with the tasks that use them and need no copy of the package.
+for module in (files, sys.modules[__name__]):
+    cloudpickle.register_pickle_by_value(module)
+
 DEFAULT_TARGET_BYTES = 256 * 1024 * 1024
 
 
@@ -40,7 +48,7 @@ def list_members(paths: list[str], suffix: str | None, max_members: int | None)
     """(archive, member, position, stored size) of the wanted members, in archive order."""
     out = []
     for path in paths:
-        with zipfile.ZipFile(path) as archive:
+        with files.open_file(path) as file, zipfile.ZipFile(file) as archive:
             for position, info in enumerate(archive.infolist()):
                 if info.is_dir() or (suffix and not info.filename.endswith(suffix)):
                     continue
@@ -77,20 +85,22 @@ class _ZipReader(DataSourceReader):
 class ZipMembersReader(_ZipReader):
     def read(self, partition: MemberGroup):
         name_of_archive = os.path.basename(partition.archive)
-        with zipfile.ZipFile(partition.archive) as archive:
+        with files.open_file(partition.archive) as file, zipfile.ZipFile(file) as archive:
             for name, position in partition.members:
                 yield (name, name_of_archive, position, archive.read(name))
 
 
 class ZipCsvReader(_ZipReader):
     def read(self, partition: MemberGroup):
-        with zipfile.ZipFile(partition.archive) as archive:
+        csv.field_size_limit(2**31 - 1)
+        with files.open_file(partition.archive) as file, zipfile.ZipFile(file) as archive:
             for name, _ in partition.members:
                 with archive.open(name) as raw:
-                    rows = csv.reader(io.TextIOWrapper(raw, encoding="utf-8", newline=""))
-                    next(rows, None)
+                    rows = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""))
+                    header = next(rows, [])
+                    at = header.index("id") if "id" in header else 0
                     for row in rows:
-                        yield (row[0] if row else None,)
+                        yield (row[at] if at < len(row) else None,)
 
 
 class ZipMembersSource(DataSource):
@@ -108,7 +118,7 @@ class ZipMembersSource(DataSource):
 
 
 class ZipCsvSource(DataSource):
-    """``spark.read.format("zip_csv")``: the first column (``id``) of the CSV members of ZIP archives."""
+    """``spark.read.format("zip_csv")``: the ``id`` column of the CSV members of ZIP archives."""
 
     @classmethod
     def name(cls) -> str:
@@ -146,7 +156,7 @@ def read_archive(
 
 
 def read_catalog(spark: SparkSession, paths: list[str], target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
-    """Catalogue DOIs from zipped CSV exports: the first ``doi:`` of each first column; repeats kept."""
+    """Catalogue DOIs from zipped CSV exports: the first ``doi:`` of each ``id``; repeats kept."""
     register(spark)
     ids = spark.read.format("zip_csv").option("paths", ",".join(paths)).option("suffix", ".csv").option(
         "target_bytes", str(target_bytes)

@@ -155,3 +155,36 @@ def bucket_paths(commit, name: str) -> dict[int, str]:
         if head == name and tail.isdigit():
             out[int(tail)] = path
     return out
+
+
+class Publication:
+    """A set of files that readers of a folder find there, replaced as a whole or not at all.
+
+    Every run writes its files to new paths (:meth:`path`).  They become the
+    published ones together, in :meth:`finish`; until then, and if a run stops
+    before it, readers keep the files of the run before.  A folder that has
+    published files is refused at once unless ``overwrite`` is set.  Files of
+    replaced runs are no longer listed, but stay until the folder's owner removes them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, overwrite: bool = False):
+        self._log = SnapshotLog(spark, root)
+        last = self._log.latest()
+        if last is not None and not overwrite:
+            raise FileExistsError(f"{root} has published files; set overwrite to replace them")
+        self._version = 1 if last is None else last["version"] + 1
+        self._paths: dict[str, str] = {}
+
+    def path(self, name: str) -> str:
+        """A new path for the files that will be published as ``name``."""
+        self._paths[name] = self._log.new_path(name, self._version)
+        return self._paths[name]
+
+    def finish(self) -> None:
+        self._log.commit(self._version, uuid.uuid4().hex, self._paths)
+
+
+def published(spark: SparkSession, root: str) -> dict[str, str]:
+    """The paths of the files that folder ``root`` publishes, by name; empty when it has none."""
+    last = SnapshotLog(spark, root).latest()
+    return {} if last is None else dict(last["tables"])

@@ -138,16 +138,12 @@ def test_rank_by_orcids(build):
     assert ranked == [(1, "10.1/r1", 2, 1), (2, "10.1/r2", 0, 0)]
 
 
-def test_join_encoding_for_a_large_codebook_gives_the_same_identifiers(spark, tiny):
-    from peerlink.sources.tables import read_codebook, read_dump_records
-
-    records, codebook = read_dump_records(spark, tiny), read_codebook(spark, tiny)
-    dois = records.select("doi").distinct()
-    inline = IndexBuild(spark, records, codebook, extra_dois=[(dois, "doi")])
-    joined = IndexBuild(spark, records, codebook, extra_dois=[(dois, "doi")], inline_limit=1)
-    assert joined.code_map is None
-    a, b = inline.edges, joined.edges
-    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    x = inline.encode(dois, "doi").select("doi", "code")
-    y = joined.encode(dois, "doi").select("doi", "code")
-    assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+def test_identifiers_with_thousands_of_characters(spark):
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 3000)]  # far more than the codebook lists
+    records = spark.createDataFrame(
+        [(f"10.{c}1", "u", "peer-review", None, ([(f"10.{c}2",)],), None, None, None) for c in letters], RECORD_SCHEMA
+    )
+    codebook = spark.createDataFrame([("1", "00"), ("2", "01")], "c STRING, code STRING")
+    edges = IndexBuild(spark, records, codebook).edges.select("citing_doi", "oci").collect()
+    codes = {c: "9" * (n // 90) + f"{n % 90:02d}" for n, c in enumerate(["1", "2", *letters])}
+    assert {tuple(r) for r in edges} == {(f"10.{c}1", f"oci:020{codes[c]}00-020{codes[c]}01") for c in letters}

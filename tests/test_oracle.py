@@ -11,10 +11,10 @@ import os
 import pytest
 
 from oracle import assert_same
-from peerlink.plans import authors, catalog, chains, edges, incremental, index, rdf, venues
+from peerlink.plans import authors, catalog, chains, edges, incremental, index, rdf, release, stored, venues
 from peerlink.streaming import jobs as streaming
 
-MODULES = [edges, index, venues, authors, catalog, rdf, chains]
+MODULES = [edges, index, venues, authors, catalog, rdf, chains, release, stored]
 
 
 def _cases():

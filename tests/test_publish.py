@@ -5,29 +5,62 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from peerlink.plans import index, rdf, venues
+from peerlink.operators.profile import column_profile
+from peerlink.plans import index, rdf, release, venues
 from peerlink.plans.build import IndexBuild
+from peerlink.sources.csv import read_stage_table
 from peerlink.sources.rdf import read_ntriples
+from peerlink.storage import Publication, published
 
 
 def test_rdf_document_parses_back_to_the_triples(spark, tiny, scratch_dir):
     triples = rdf.publish_rdf(spark, tiny, out_dir=scratch_dir, include_prov=True)
-    back = read_ntriples(spark, os.path.join(scratch_dir, "triples.nt"))
+    back = read_ntriples(spark, published(spark, scratch_dir)["triples.nt"])
     assert triples.count() > 0
     assert triples.exceptAll(back).count() == 0 and back.exceptAll(triples).count() == 0
 
 
-def test_rdf_refuses_to_overwrite(spark, tiny, scratch_dir):
-    rdf.publish_rdf(spark, tiny, out_dir=scratch_dir)
-    first = sorted(os.listdir(os.path.join(scratch_dir, "triples.nt")))
-    with pytest.raises(PySparkException):
-        rdf.publish_rdf(spark, tiny, out_dir=scratch_dir)
-    rdf.publish_rdf(spark, tiny, out_dir=scratch_dir, overwrite=True)
-    assert sorted(os.listdir(os.path.join(scratch_dir, "triples.nt"))) == first
-    assert any(name.startswith("triples.nt-") for name in os.listdir(scratch_dir))
+def test_rdf_is_refused_or_replaced(spark, tiny, scratch_dir):
+    first = rdf.publish_rdf(spark, tiny, out_dir=scratch_dir)
+    with pytest.raises(FileExistsError):
+        rdf.publish_rdf(spark, tiny, out_dir=scratch_dir, include_data=False, include_prov=True)
+    assert read_ntriples(spark, published(spark, scratch_dir)["triples.nt"]).count() == first.count()
+    second = rdf.publish_rdf(spark, tiny, out_dir=scratch_dir, include_data=False, include_prov=True, overwrite=True)
+    back = read_ntriples(spark, published(spark, scratch_dir)["triples.nt"])
+    assert second.exceptAll(back).count() == 0 and back.exceptAll(second).count() == 0
+
+
+def test_a_stopped_publication_changes_nothing(spark, scratch_dir):
+    first = Publication(spark, scratch_dir)
+    spark.range(3).write.parquet(first.path("numbers"))
+    assert published(spark, scratch_dir) == {}
+    first.finish()
+    second = Publication(spark, scratch_dir, overwrite=True)
+    spark.range(5).write.parquet(second.path("numbers"))
+    assert spark.read.parquet(published(spark, scratch_dir)["numbers"]).count() == 3
+    second.finish()
+    assert spark.read.parquet(published(spark, scratch_dir)["numbers"]).count() == 5
+
+
+def test_published_csv_has_every_value(spark, tiny, scratch_dir):
+    release.publish_index_csv(spark, tiny, out_dir=scratch_dir)
+    index = IndexBuild.from_tables(spark, tiny).index
+    files = published(spark, scratch_dir)
+    assert set(files) == {"citation", "provenance", "venue", "venue_counts"}
+    for name, table in release.release_tables(index).items():
+        written = table.select([F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in table.columns])
+        back = read_stage_table(spark, files[name], table.columns).na.fill("")
+        assert written.exceptAll(back).count() == 0 and back.exceptAll(written).count() == 0
+    with pytest.raises(FileExistsError):
+        release.publish_index_csv(spark, tiny, out_dir=scratch_dir)
+
+
+def test_profile_of_an_empty_table(spark):
+    tables = {"none": spark.createDataFrame([], "a STRING, b BIGINT"), "some": spark.createDataFrame([("",), (None,), ("NA",)], "a STRING")}
+    found = sorted(map(tuple, column_profile(tables).collect()))
+    assert found == [("none", "a", 0, 0, 0), ("none", "b", 0, 0, 0), ("some", "a", 3, 1, 1)]
 
 
 def test_split_index_writes_three_tables(spark, tiny, scratch_dir):

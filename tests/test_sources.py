@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zipfile
 
 from pyspark.sql import functions as F
@@ -49,18 +50,36 @@ def test_zipped_catalogue_csv(spark, small, scratch_dir):
     assert got == want
 
 
+def test_zipped_catalogue_with_long_fields_and_another_column_order(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "catalog.zip")
+    with zipfile.ZipFile(path, "w") as archive:
+        # Made-up rows; the author list is far longer than CSV readers take by default.
+        archive.writestr("a.csv", "author,id\n" + f'"{"Doe, J.; " * 120_000}","doi:10.1/a omid:br/1"\n' + "x,\nx\n")
+        archive.writestr("b.csv", "\ufeffid,author\r\n" + 'doi:10.1/b,"two\r\nlines"\r\n')
+        archive.writestr("empty.csv", "")
+    assert sorted(r["doi"] for r in read_catalog(spark, ["file://" + path]).collect()) == ["10.1/a", "10.1/b"]
+
+
 def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
     # Made-up venue titles with commas, quotes, newlines and edge spaces.
-    rows = [("a, b", ' "q" ', "line\nbreak"), ("", None, "  lead"), ("Total", "NA", "None")]
+    rows = [("a, b", ' "q" ', "line\nbreak"), ("", None, "  lead"), ("Total", "NA", "None"), ("\r", "a\\", '\\"\r\n\t')]
     df = spark.createDataFrame(rows, "x STRING, y STRING, z STRING")
     path = os.path.join(scratch_dir, "table")
     write_table(df.coalesce(2), path)
     back = read_stage_table(spark, path, ["x", "y", "z"])
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
-    assert read_csv_dir(spark, path, "x STRING, y STRING, z STRING").count() == 3
+    assert read_csv_dir(spark, path, "x STRING, y STRING, z STRING").count() == 4
     assert read_stage_table(spark, path, ["x", "y", "z"], keep=["z"]).columns == ["z"]
 
 
+def test_csv_round_trip_of_any_text(spark, scratch_dir):
+    pick, pieces = random.Random(4), [*'a",;#\\\n\r \té\x0b\x85', "\r\n", "\u2028", "NA", '""']
+    rows = [(str(i), *("".join(pick.choices(pieces, k=pick.randint(0, 5))) for _ in range(2))) for i in range(2000)]
+    path = os.path.join(scratch_dir, "any")
+    write_table(spark.createDataFrame(rows, "i STRING, x STRING, y STRING").repartition(3), path)
+    assert sorted(map(tuple, read_stage_table(spark, path, ["i", "x", "y"]).collect())) == sorted(rows)
+
+
 def test_codebook_csv_keeps_quote_backslash_and_newline_keys(spark, scratch_dir):
     path = os.path.join(scratch_dir, "lookup.csv")
     with open(path, "w", encoding="utf-8", newline="") as f:
