@@ -40,6 +40,19 @@ def join_reviews_to_works(edges: DataFrame, works: DataFrame, key: str = "cited_
     return e.join(w, key, "inner").select(*EDGE_COLUMNS, *WORK_COLUMNS[1:])
 
 
+def count_index_rows(edges: DataFrame, works: DataFrame, *by: str) -> DataFrame:
+    """Distinct index rows per reviewed work, and per its columns ``by``, without making them.
+
+    An index row is an edge with a distinct work row, so their number is a product.
+    Both sides are counted first, and the join sees one row of each per work,
+    however many reviews it has.  ``edges`` must be unique by OCI.
+    """
+    reviews = edges.groupBy(normalize_doi("cited_doi").alias("cited_doi")).agg(F.count(F.lit(1)).alias("_edges"))
+    rows = works.withColumn("cited_doi", normalize_doi("cited_doi")).distinct()
+    rows = rows.groupBy("cited_doi", *by).agg(F.count(F.lit(1)).alias("_works"))
+    return reviews.join(rows, "cited_doi").select("cited_doi", *by, (F.col("_edges") * F.col("_works")).alias("count"))
+
+
 def add_provenance(
     df: DataFrame,
     prov_agent: str = DEFAULT_PROV_AGENT,

@@ -23,7 +23,7 @@ from peerlink.config import (
 )
 from peerlink.operators.codebook import dois_chars, extend_codebook
 from peerlink.operators.extract import RECORD_FIELDS, dedupe_by_oci, review_edge_rows, with_oci, work_rows
-from peerlink.operators.index import build_index, distinct_rows
+from peerlink.operators.index import build_index, distinct_rows, join_reviews_to_works
 from peerlink.functions.dois import normalize_doi
 from peerlink.functions.oci import code_map_literal, encode_doi
 from peerlink.sources.tables import read_codebook, read_dump_records
@@ -107,6 +107,11 @@ class IndexBuild:
     def works(self) -> DataFrame:
         return work_rows(self.records)
 
+    @cached_property
+    def matched(self) -> DataFrame:
+        """The index rows without provenance and time span, for reports that read neither."""
+        return join_reviews_to_works(self.edges, self.works)
+
     @cached_property
     def index(self) -> DataFrame:
         return build_index(self.edges, self.works, self.prov_agent, self.source, self.prov_date)

@@ -27,7 +27,7 @@ def catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_dois_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct catalogue DOIs that are a review or a reviewed work of the index."""
-    return ct.dois_by_role(IndexBuild.from_tables(spark, data_dir).index, _dois(spark, data_dir))
+    return ct.dois_by_role(IndexBuild.from_tables(spark, data_dir).matched, _dois(spark, data_dir))
 
 
 def index_work_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +50,12 @@ def index_both_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_counts(spark: SparkSession, data_dir: str, mode: str = "all") -> DataFrame:
     """Distinct reviews and reviewed works of the index that the catalogue holds, as one row."""
-    return ct.catalog_counts(IndexBuild.from_tables(spark, data_dir).index, _dois(spark, data_dir), mode)
+    return ct.catalog_counts(IndexBuild.from_tables(spark, data_dir).matched, _dois(spark, data_dir), mode)
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct counts ignore repeated rows, so the index needs no distinct here."""
-    return ct.catalog_coverage(IndexBuild.from_tables(spark, data_dir).index, _dois(spark, data_dir))
+    return ct.catalog_coverage(IndexBuild.from_tables(spark, data_dir).matched, _dois(spark, data_dir))
 
 
 def catalog_gaps(
@@ -67,7 +67,7 @@ def catalog_gaps(
     catalogue table of ``data_dir`` is used.  The list is written as table ``gaps``.
     """
     dois = read_catalog(spark, archives) if archives else _dois(spark, data_dir)
-    gaps = ct.catalog_gaps(IndexBuild.from_tables(spark, data_dir).index, dois)
+    gaps = ct.catalog_gaps(IndexBuild.from_tables(spark, data_dir).matched, dois)
     return Outputs(spark, out_dir, "catalog_gaps").save(gaps, "gaps")
 
 

@@ -95,11 +95,12 @@ def reviews_of_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citations, reviews, reviewed works and reviews per work, as one row."""
-    return rp.index_summary(IndexBuild.from_tables(spark, data_dir).index)
+    return rp.index_summary(IndexBuild.from_tables(spark, data_dir).matched)
 
 
 def _per_work(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.reviews_per_work(IndexBuild.from_tables(spark, data_dir).distinct_index)
+    build = IndexBuild.from_tables(spark, data_dir)
+    return ix.count_index_rows(build.edges, build.works)
 
 
 def reviews_per_work(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,7 @@ def approx_review_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: in
 
 def approx_distinct_reviews_per_venue(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Distinct counts ignore repeated rows, so the index is used without a distinct."""
-    return rp.approx_distinct_reviews_per_venue(IndexBuild.from_tables(spark, data_dir).index, rsd)
+    return rp.approx_distinct_reviews_per_venue(IndexBuild.from_tables(spark, data_dir).matched, rsd)
 
 
 # SQL (DuckDB) stating the results of the jobs above, for tests.

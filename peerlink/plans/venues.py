@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlink.functions.dois import non_empty
 from peerlink.operators import venues as vn
+from peerlink.operators.index import count_index_rows
 from peerlink.plans.build import INDEX_CTES, IndexBuild
 from peerlink.storage import Outputs
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return vn.venue_counts(IndexBuild.from_tables(spark, data_dir).index)
+    return vn.venue_counts(IndexBuild.from_tables(spark, data_dir).matched)
 
 
 def venue_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
@@ -43,7 +45,7 @@ def venue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _listed_venues(build: IndexBuild, venues: list[str | None] | None, n: int) -> list[str | None]:
     if venues is not None:
         return list(venues)
-    top = vn.top_venues(vn.venue_counts(build.index), n).select("cited_venue").collect()
+    top = vn.top_venues(vn.venue_counts(build.matched), n).select("cited_venue").collect()
     return [r["cited_venue"] for r in top]
 
 
@@ -59,7 +61,9 @@ def work_venue_counts(
     spark: SparkSession, data_dir: str, venues: list[str | None] | None = None, n: int = 10
 ) -> DataFrame:
     """For the listed venues (default the top ``n``), index rows per reviewed work and venue."""
-    return vn.work_venue_counts(index_in_venues(spark, data_dir, venues, n))
+    build = IndexBuild.from_tables(spark, data_dir)
+    counts = count_index_rows(build.edges, build.works, "cited_venue").filter(non_empty("cited_venue"))
+    return vn.restrict_to_venues(counts, _listed_venues(build, venues, n))
 
 
 # SQL (DuckDB) stating the results of the jobs above, for tests.

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from peerlink.operators.index import count_index_rows
 from peerlink.operators.profile import column_profile
 from peerlink.plans import index, rdf, release, venues
 from peerlink.plans.build import IndexBuild
@@ -113,3 +114,21 @@ def test_venue_report_saves_the_counts_and_the_top_venues(spark, tiny, scratch_d
     best = counts.orderBy(F.desc("count")).first()["count"]
     assert top[0]["count"] == best
     assert spark.read.parquet(os.path.join(scratch_dir, "venue_counts")).count() == counts.count()
+
+
+def test_a_hot_work_is_counted_before_the_join(spark):
+    edges = spark.range(5000).selectExpr("concat('oci:', id) AS oci", "if(id % 5 > 0, '10.1/Hot.', concat('10.1/', id)) AS cited_doi")
+    works = spark.createDataFrame([("10.1/hot", "A"), ("10.1/hot", "B"), ("10.1/HOT", "B"), ("10.1/5", "A")], "cited_doi STRING, cited_venue STRING")
+    counts = count_index_rows(edges, works)
+    assert sorted(map(tuple, counts.collect())) == [("10.1/5", 1), ("10.1/hot", 8000)]
+    assert sorted(map(tuple, count_index_rows(edges, works, "cited_venue").collect())) == [
+        ("10.1/5", "A", 1), ("10.1/hot", "A", 4000), ("10.1/hot", "B", 4000)
+    ]
+    plan = plan_text(counts)
+    join = plan.index("Join")
+    assert plan.index("HashAggregate", join) > join and "HashAggregate" not in plan[:join]
+
+
+def test_reports_that_read_no_time_span_compute_none(spark, tiny):
+    assert "Generate" not in plan_text(venues.top_venues(spark, tiny)).split("Exchange")[0]
+    assert "_ts_" not in plan_text(venues.top_venues(spark, tiny))
