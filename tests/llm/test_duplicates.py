@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from peerlink.llm.components import connected_components
-from peerlink.llm.lines import SHINGLE, drop_repeated_lines
+from peerlink.llm.lines import SHINGLE, drop_repeated_lines, similar_lines
 from peerlink.llm.passages import common_passage, compact_windows, shared_passages
 from peerlink.llm.simhash import near_fingerprint_links, simhash_classes
 from peerlink.storage import Outputs
@@ -83,6 +83,24 @@ def test_near_copies_among_many_lines_of_one_template(spark, make_docs, out):
     assert {r["doc_id"] for r in found if r["text"]} == set(range(0, 300, 2))
 
 
+def test_similar_lines_are_those_of_a_comparison_of_all_pairs(spark, out):
+    # Made-up lines: copies of a few with more and more changes.
+    pick, made = random.Random(8), [invented_text(i, 12).replace("\n", " ") for i in range(25)]
+    for line in made[:25] * 12:
+        changed = list(line)
+        for _ in range(pick.randint(0, 7)):
+            changed[pick.randrange(len(changed))] = pick.choice("abcdefgh")
+        made.append("".join(changed))
+    made = sorted(set(made))
+    sets = [{line[i : i + SHINGLE] for i in range(len(line) - SHINGLE + 1)} for line in made]
+    links = [(i, j) for i in range(len(made)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    lines = spark.createDataFrame(list(enumerate(made)), "a long, line string")
+    found = [(r["x"], r["y"]) for r in similar_lines(lines, out).collect()]
+    assert {(max(p), min(p)) for p in found} <= set(links)
+    expected, got = classes(len(made), links), classes(len(made), found)
+    assert sum(got[i] == got[j] for i, j in links) >= 0.97 * len(links) and len(set(expected)) > 25
+
+
 def test_no_lines_at_all(spark, make_docs, out):
     assert drop_repeated_lines(make_docs([]), out).count() == 0
     assert shared_passages(make_docs(ODD), Outputs(spark, None, "test")).count() == 0
