@@ -94,7 +94,7 @@ def test_similar_lines_are_those_of_a_comparison_of_all_pairs(spark, out):
     made = sorted(set(made))
     sets = [{line[i : i + SHINGLE] for i in range(len(line) - SHINGLE + 1)} for line in made]
     links = [(i, j) for i in range(len(made)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
-    lines = spark.createDataFrame(list(enumerate(made)), "a long, line string")
+    lines = spark.createDataFrame([(i, i, line) for i, line in enumerate(made)], "a long, b long, line string")
     found = [(r["x"], r["y"]) for r in similar_lines(lines, out).collect()]
     assert {(max(p), min(p)) for p in found} <= set(links)
     expected, got = classes(len(made), links), classes(len(made), found)
