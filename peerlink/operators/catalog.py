@@ -76,6 +76,19 @@ def catalog_gaps(index: DataFrame, dois: DataFrame) -> DataFrame:
     return known.join(distinct_dois(dois), "doi", "left_anti").select("role", "doi", "citations", "url")
 
 
+def type_disagreements(catalog_rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Distinct catalogue entries whose type contradicts the role of their DOI: ``id, type, doi, role``.
+
+    A DOI that only reviews in the index should have the type ``peer review``, and
+    one that is only reviewed any other.  DOIs with neither role or both are left out.
+    """
+    roles = role_keys(index, REVIEW_ROLE, WORK_ROLE).groupBy("doi").agg(F.min("role").alias("role"), F.max("role").alias("_other"))
+    entries = catalog_rows.select("id", "type", extract_doi("id").alias("doi")).filter(F.col("doi") != "").distinct()
+    is_review = F.col("type").eqNullSafe(F.lit("peer review"))
+    found = entries.join(roles.filter(F.col("role") == F.col("_other")), "doi")
+    return found.filter(is_review != (F.col("role") == REVIEW_ROLE)).select("id", "type", "doi", "role")
+
+
 def catalog_size(dois: DataFrame) -> DataFrame:
     """One row: the number of catalogue DOI rows, repeats included."""
     return dois.agg(F.count(F.lit(1)).alias("rows"))

@@ -108,6 +108,22 @@ def invalid_time_spans(index: DataFrame) -> DataFrame:
     )
 
 
+# A round marker: '.r' and a number, with text before it and no letter or digit after it.  The last one counts.
+_ROUND = r"(?s)^(.+)\.r([0-9]+)([^a-z0-9].*)?$"
+
+
+def review_rounds(index: DataFrame) -> DataFrame:
+    """Per reviewed work and series of reviews: distinct reviews and distinct rounds.
+
+    Review DOIs that differ only in a round marker such as ``.r2`` are a series, named
+    by the text before it; case does not matter.  Reviews without a marker share the series ``''`` with 0 rounds.
+    """
+    reviews = index.select("cited_doi", F.lower("citing_doi").alias("_review")).distinct()
+    number = F.when(F.col("_review").rlike(_ROUND), F.ltrim(F.regexp_extract("_review", _ROUND, 2), F.lit("0")))
+    series = reviews.select("cited_doi", F.regexp_extract("_review", _ROUND, 1).alias("series"), number.alias("_round"))
+    return series.groupBy("cited_doi", "series").agg(F.count(F.lit(1)).alias("reviews"), F.count_distinct("_round").alias("rounds"))
+
+
 def reviews_per_year(index: DataFrame) -> DataFrame:
     """Rows, distinct reviews and distinct works per year of review creation."""
     head = F.substring("citing_date", 1, 4)

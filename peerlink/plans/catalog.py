@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlink.operators import catalog as ct
 from peerlink.plans.build import INDEX_CTES, IndexBuild
-from peerlink.sources.tables import read_catalog_rows
+from peerlink.sources.tables import read_catalog_additions, read_catalog_rows
 from peerlink.sources.zipped import read_catalog
 from peerlink.storage import Outputs
 
@@ -71,6 +71,12 @@ def catalog_gaps(
     return Outputs(spark, out_dir, "catalog_gaps").save(gaps, "gaps")
 
 
+def catalog_type_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue entries, later additions included, that the index shows to have the wrong type."""
+    rows = read_catalog_rows(spark, data_dir).unionByName(read_catalog_additions(spark, data_dir))
+    return ct.type_disagreements(rows, IndexBuild.from_tables(spark, data_dir).matched)
+
+
 def coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the index survives when its works, then both ends, must be in the catalogue."""
     index = IndexBuild.from_tables(spark, data_dir).distinct_index
@@ -139,3 +145,12 @@ ends AS (
   UNION ALL SELECT 'works', cited_doi, oci, cited_url FROM dindex)
 SELECT role, doi, count(DISTINCT oci) AS citations, min(nullif(url, '')) AS url
 FROM ends WHERE doi NOT IN (SELECT doi FROM found WHERE doi <> '') GROUP BY role, doi"""
+CATALOG_TYPE_AGREEMENT_SQL = INDEX_CTES + """
+, entries AS (
+  SELECT DISTINCT id, type, regexp_extract(id, 'doi:([^ ]*)', 1) AS doi
+  FROM (SELECT id, type FROM catalog_rows UNION ALL SELECT id, type FROM catalog_additions)),
+roles AS (
+  SELECT id, type, doi, doi IN (SELECT citing_doi FROM dindex) AS reviews, doi IN (SELECT cited_doi FROM dindex) AS reviewed
+  FROM entries WHERE doi <> '')
+SELECT id, type, doi, CASE WHEN reviews THEN 'peer-review' ELSE 'article' END AS role
+FROM roles WHERE reviews <> reviewed AND (type IS NOT DISTINCT FROM 'peer review') <> reviews"""

@@ -148,6 +148,11 @@ def reviews_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.reviews_per_year(IndexBuild.from_tables(spark, data_dir).distinct_index)
 
 
+def review_rounds_per_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rounds of review each work went through, from the round markers in the reviews' DOIs."""
+    return rp.review_rounds(IndexBuild.from_tables(spark, data_dir).matched)
+
+
 def reviews_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index rows and distinct reviews per month of review creation: the index's growth over time."""
     return rp.reviews_per_month(IndexBuild.from_tables(spark, data_dir).distinct_index)
@@ -244,3 +249,9 @@ SELECT CASE WHEN regexp_full_match(substr(citing_date, 1, 7), '[0-9]{4}-[0-9]{2}
          AS month,
        count(*) AS citations, count(DISTINCT citing_doi) AS reviews
 FROM dindex GROUP BY 1"""
+_MARKER = r"(?s)^(.+)\.r([0-9]+)([^a-z0-9].*)?$"
+REVIEW_ROUNDS_PER_WORK_SQL = INDEX_CTES + f"""
+, reviews AS (SELECT DISTINCT cited_doi, lower(citing_doi) AS review FROM dindex)
+SELECT cited_doi, regexp_extract(review, '{_MARKER}', 1) AS series, count(*) AS reviews,
+       count(DISTINCT CASE WHEN regexp_matches(review, '{_MARKER}') THEN ltrim(regexp_extract(review, '{_MARKER}', 2), '0') END) AS rounds
+FROM reviews GROUP BY ALL"""

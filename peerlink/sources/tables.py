@@ -27,6 +27,7 @@ SCHEMAS = {
     "dump_records": DUMP_SCHEMA,
     "archive_members": ARCHIVE_SCHEMA,
     "catalog_rows": CATALOG_SCHEMA,
+    "catalog_additions": CATALOG_SCHEMA,
     "codebook": CODEBOOK_SCHEMA,
 }
 
@@ -55,5 +56,10 @@ def read_catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "catalog_rows")
 
 
+def read_catalog_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries added to the catalogue after the export that ``catalog_rows`` holds."""
+    return read_table(spark, data_dir, "catalog_additions")
+
+
 def read_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "codebook")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("dump_records", "archive_members", "catalog_rows", "codebook")
+TABLES = ("dump_records", "archive_members", "catalog_rows", "catalog_additions", "codebook")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -147,3 +147,10 @@ def test_identifiers_with_thousands_of_characters(spark):
     edges = IndexBuild(spark, records, codebook).edges.select("citing_doi", "oci").collect()
     codes = {c: "9" * (n // 90) + f"{n % 90:02d}" for n, c in enumerate(["1", "2", *letters])}
     assert {tuple(r) for r in edges} == {(f"10.{c}1", f"oci:020{codes[c]}00-020{codes[c]}01") for c in letters}
+
+
+def test_review_rounds(spark):
+    dois = ["10.1/A.r1", "10.1/a.R01", "10.1/a.r2/x", "10.1/a.r2b", "10.1/a.r1.r3", ".r1", "10.1/b.r", "10.1/a.r0"]
+    index = spark.createDataFrame([("w", d) for d in dois + dois], "cited_doi STRING, citing_doi STRING")
+    found = {tuple(r)[1:] for r in rp.review_rounds(index).collect()}
+    assert found == {("10.1/a", 4, 3), ("10.1/a.r1", 1, 1), ("", 3, 0)}
