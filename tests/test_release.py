@@ -8,7 +8,10 @@ import os
 import random
 import zipfile
 
-from peerlink.operators.index import split_index
+from peerlink.functions.dois import normalize_doi
+from peerlink.operators.changes import release_changes
+from peerlink.operators.extract import dedupe_by_oci
+from peerlink.operators.index import build_index, distinct_rows, split_index
 from peerlink.plans import stored
 from peerlink.plans.build import IndexBuild
 from peerlink.plans.release import release_from_archives, release_tables
@@ -75,3 +78,28 @@ def test_reports_of_an_empty_index(spark, tiny, tmp_path):
     found = {tuple(r) for r in stored.reports_from_index(spark, str(tmp_path / "index"), str(tmp_path / "out")).select("report", "item", "count").collect()}
     fixed = {("time_span_signs", "negative"), ("time_span_signs", "positive"), ("anonymity_split", "known"), ("anonymity_split", "anonymous")}
     assert found == {(*f, 0) for f in fixed} | {("index_summary", item, 0) for item in ("citations", "reviews", "works")}
+
+
+def test_changes_lead_from_one_release_to_the_next(spark):
+    # Made-up edges and works; the flag tells whether the earlier release had the row.
+    edges = spark.createDataFrame(
+        [
+            ("o1", "r1", "W", "2020-05-01", "u", "x", True),
+            ("o1", "r1", "W", "2020-01-01", None, "x", False),  # smaller, so it replaces the row before
+            ("o2", "r2", "w.", "2020-05-01", "u", "x", True),
+            ("o2", "r2", "w.", "2021-05-01", "u", "x", False),  # greater, so nothing changes
+            ("o3", "r3", "w", None, "u", "x", False),
+        ],
+        "oci STRING, citing_doi STRING, cited_doi STRING, citing_date STRING, citing_url STRING, author_info STRING, earlier BOOLEAN",
+    )
+    works = spark.createDataFrame(
+        [("w", "u", "", "A", "2019", True), ("W", "u", "", "A", "2019", False), ("w", "u", None, "B", None, False)],
+        "cited_doi STRING, cited_url STRING, cited_issn STRING, cited_venue STRING, cited_date STRING, earlier BOOLEAN",
+    )
+    build = lambda e, w: build_index(dedupe_by_oci(e), distinct_rows(w.withColumn("cited_doi", normalize_doi("cited_doi")))).distinct()
+    later = build(edges.drop("earlier"), works.drop("earlier"))
+    before = build(edges.where("earlier").drop("earlier"), works.where("earlier").drop("earlier"))
+    changes = release_changes(edges, works, "earlier")
+    added, removed = (changes.where(f"change = '{c}'").drop("change") for c in ("added", "removed"))
+    assert removed.count() == 1 and added.count() == 5
+    assert same(before.exceptAll(removed).unionByName(added), later)
