@@ -20,15 +20,25 @@ from peerlink.sources.tables import DUMP_SCHEMA, read_codebook, table_path
 from peerlink.storage import Outputs, SnapshotLog
 
 
-def dump_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
+# Micro-batches that a backlog of files is taken in, at most.
+BACKLOG_BATCHES = 4
+
+
+def dump_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The ``dump_records`` table read as a stream of files, oldest first.
 
+    A micro-batch has ``files_per_trigger`` files.  By default it has one, or as many
+    as it takes to read the table in ``BACKLOG_BATCHES`` batches: every batch may
+    rewrite the stored tables, so with a fixed number of files the work would grow
+    with the square of the table.
     A table stored as a single file is streamed from its folder with a file-name
     filter, since a file stream watches folders.
     """
     path = table_path(data_dir, "dump_records")
-    reader = spark.readStream.schema(DUMP_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     files = spark.read.schema(DUMP_SCHEMA).parquet(path).inputFiles()
+    if files_per_trigger is None:
+        files_per_trigger = max(1, -(-len(files) // BACKLOG_BATCHES))
+    reader = spark.readStream.schema(DUMP_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
     if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1]):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -42,7 +52,7 @@ def run_stream(
     with_index: bool,
     params: IndexParams,
     derived: dict | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
 ) -> SnapshotLog:
     """Run the merge stream over everything available now; the state and checkpoint live under ``root``."""
@@ -53,11 +63,7 @@ def run_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if stop_after_batches is not None and len(applied) >= stop_after_batches:
             raise StopStream(batch_id)
-        batch.persist()
-        try:
-            apply_batch(log, batch, base, f"batch {batch_id}", "whole", with_index, params, derived)
-        finally:
-            batch.unpersist()
+        apply_batch(log, batch, base, f"batch {batch_id}", "whole", with_index, params, derived)
         applied.append(batch_id)
 
     query = (
@@ -80,7 +86,7 @@ class StopStream(RuntimeError):
 
 
 def stream_review_edges(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The review edges table, kept current while dump records stream in."""
     root = Outputs(spark, out_dir, "stream_review_edges").root
@@ -94,7 +100,7 @@ def stream_review_index(
     prov_agent: str = DEFAULT_PROV_AGENT,
     source: str = DEFAULT_SOURCE,
     prov_date: str = DEFAULT_PROV_DATE,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The citation index, kept current while review and work records stream in in any order."""
     root = Outputs(spark, out_dir, "stream_review_index").root
@@ -103,7 +109,7 @@ def stream_review_index(
 
 
 def stream_venue_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Index rows per venue and ISSN pair, recounted from the merged index after every batch.
 
