@@ -2,9 +2,9 @@
 
 Edges keep one row per OCI, the smallest; a minimum is unchanged by repeats and
 by the order of arrival, so merging batch by batch gives the same table as one
-pass over all records.  Works only accumulate.  The index is refreshed only for
-the reviewed works that a batch touches: their old index rows are dropped and
-rebuilt from the merged edges and works.
+pass over all records.  Works only accumulate.  The index is refreshed only in
+the hash buckets of the reviewed works that a batch touches: these are rebuilt
+from the merged edges and works.
 
 Two codebook policies are offered.  ``stable`` codes never change: characters
 new in a batch are numbered after those already added.  ``whole`` codes are
@@ -63,9 +63,15 @@ def encode_edges(edges: DataFrame, code_map: Column, prefix: str) -> DataFrame:
     return edges.select(oci("citing_doi", "cited_doi", code_map, prefix).alias("oci"), *EDGE_COLUMNS[1:])
 
 
-def bucket_of(column: str, buckets: int) -> Column:
+def bucket_of(column: str | Column, buckets: int) -> Column:
     """The hash bucket (0 to ``buckets - 1``) of a column's value."""
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+    column = F.col(column) if isinstance(column, str) else column
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
+def _buckets(rows: DataFrame, column: str, buckets: int) -> set[int]:
+    """The hash buckets that the values of a column fall in."""
+    return {r[0] for r in rows.select(bucket_of(column, buckets)).distinct().collect()}
 
 
 def apply_batch(
@@ -125,72 +131,59 @@ def apply_batch(
         before = {r["c"]: r["code"] for r in prev_codes.filter(F.col("added")).collect()}
         reencode = any(code_dict.get(c) != code for c, code in before.items())
 
-    batch_edges = dedupe_by_oci(encode_edges(rows, code_map, params.prefix))
+    # The batch's edges are encoded once and stored, since several steps below read them.
+    batch_edges = dedupe_by_oci(encode_edges(rows, code_map, params.prefix)).select(*EDGE_COLUMNS)
+    batch_edges = spark.read.schema(batch_edges.schema).parquet(log.write(batch_edges, "batch_edges", version))
     old_edge_parts = bucket_paths(prev, "edges")
+    prev_touched = None
     if prev_edges is None or reencode:
-        base = batch_edges if prev_edges is None else encode_edges(prev_edges, code_map, params.prefix).unionByName(
-            batch_edges
+        merged = batch_edges if prev_edges is None else dedupe_by_oci(
+            encode_edges(prev_edges, code_map, params.prefix).unionByName(batch_edges)
         )
-        merged = dedupe_by_oci(base)
         touched_edges = set(old_edge_parts)
-        prev_touched = None
     else:
-        keyed = batch_edges.withColumn("_bucket", bucket_of("oci", buckets))
-        touched_edges = {int(r[0]) for r in keyed.select("_bucket").distinct().collect()}
+        touched_edges = _buckets(batch_edges, "oci", buckets)
         paths = [old_edge_parts[b] for b in sorted(touched_edges) if b in old_edge_parts]
         prev_touched = spark.read.option("recursiveFileLookup", "true").parquet(*paths) if paths else None
-        merged = dedupe_by_oci(batch_edges if prev_touched is None else prev_touched.unionByName(batch_edges))
+        merged = batch_edges if prev_touched is None else dedupe_by_oci(prev_touched.unionByName(batch_edges))
     # Every touched edge bucket receives the batch's rows, so only a full rewrite needs listing.
     new_edge_parts = log.write_buckets(
         merged.select(*EDGE_COLUMNS).withColumn("_bucket", bucket_of("oci", buckets)), "edges", version,
-        known=None if prev_touched is None and (prev_edges is None or reencode) else touched_edges,
+        known=None if prev_edges is None or reencode else touched_edges,
     )
     edge_parts = {b: p for b, p in old_edge_parts.items() if b not in touched_edges} | new_edge_parts
     tables = {k: v for k, v in tables.items() if not (k.startswith("edges/") and k[6:].isdigit())}
     tables.update({f"edges/{b}": p for b, p in edge_parts.items()})
     if "edges/empty" not in tables:
-        tables["edges/empty"] = log.write(merged.select(*EDGE_COLUMNS).limit(0), "edges_empty", version)
+        tables["edges/empty"] = log.write(batch_edges.limit(0), "edges_empty", version)
     edges = log.read("edges", {"tables": tables})
 
     if with_index:
         tables[f"works:{version}"] = log.write(work_rows(records), "works", version)
         works = spark.read.parquet(*[v for k, v in tables.items() if k.startswith("works:")])
         old_index_parts = bucket_paths(prev, "index")
+        named = lambda df: df.withColumn("cited_doi", normalize_doi("cited_doi"))
         if prev is None or "index/empty" not in prev["tables"] or reencode:
-            rebuilt = build_index(edges, works, params.prov_agent, params.source, params.prov_date)
-            touched_index = set(old_index_parts)
+            touched_index = set(range(buckets))
         else:
-            after = merged.select(*EDGE_COLUMNS)
-            changed = after if prev_touched is None else after.subtract(prev_touched).unionByName(
-                prev_touched.subtract(after)
-            )
-            batch_works = spark.read.parquet(tables[f"works:{version}"])
-            keys = (
-                changed.select(normalize_doi("cited_doi").alias("cited_doi"))
-                .unionByName(batch_works.select(normalize_doi("cited_doi").alias("cited_doi")))
-                .distinct()
-            )
-            touched_index = {
-                int(r[0]) for r in keys.select(bucket_of("cited_doi", buckets)).distinct().collect()
-            }
-            paths = [old_index_parts[b] for b in sorted(touched_index) if b in old_index_parts]
-            kept = None
-            if paths:
-                old_rows = spark.read.option("recursiveFileLookup", "true").parquet(*paths)
-                kept = old_rows.join(keys, "cited_doi", "left_anti").select(*INDEX_COLUMNS)
-            by_key = keys.withColumnRenamed("cited_doi", "_k")
-            e = edges.withColumn("_k", normalize_doi("cited_doi")).join(by_key, "_k", "left_semi").drop("_k")
-            w = works.withColumn("_k", normalize_doi("cited_doi")).join(by_key, "_k", "left_semi").drop("_k")
-            fresh = build_index(e, w, params.prov_agent, params.source, params.prov_date)
-            rebuilt = fresh if kept is None else kept.unionByName(fresh).select(*INDEX_COLUMNS)
+            touched_index = _buckets(named(batch_edges), "cited_doi", buckets)
+            touched_index |= _buckets(named(spark.read.parquet(tables[f"works:{version}"])), "cited_doi", buckets)
+            if prev_touched is not None and len(touched_index) < buckets:
+                # An edge that the batch replaces may have named its work differently.
+                replaced = prev_touched.join(batch_edges.select("oci"), "oci", "left_semi")
+                touched_index |= _buckets(named(replaced), "cited_doi", buckets)
+        if len(touched_index) < buckets:
+            in_touched = bucket_of(normalize_doi("cited_doi"), buckets).isin(sorted(touched_index))
+            edges, works = edges.filter(in_touched), works.filter(in_touched)
+        rebuilt = build_index(edges, works, params.prov_agent, params.source, params.prov_date).select(*INDEX_COLUMNS)
         new_index_parts = log.write_buckets(
-            rebuilt.select(*INDEX_COLUMNS).withColumn("_bucket", bucket_of("cited_doi", buckets)), "index", version
+            rebuilt.withColumn("_bucket", bucket_of("cited_doi", buckets)), "index", version
         )
         index_parts = {b: p for b, p in old_index_parts.items() if b not in touched_index} | new_index_parts
         tables = {k: v for k, v in tables.items() if not (k.startswith("index/") and k[6:].isdigit())}
         tables.update({f"index/{b}": p for b, p in index_parts.items()})
         if "index/empty" not in tables:
-            tables["index/empty"] = log.write(rebuilt.select(*INDEX_COLUMNS).limit(0), "index_empty", version)
+            tables["index/empty"] = log.write(spark.createDataFrame([], rebuilt.schema), "index_empty", version)
         for name, fn in (derived or {}).items():
             tables[name] = log.write(fn(log.read("index", {"tables": tables})), name, version)
     if covers is not None:

@@ -138,3 +138,12 @@ def test_an_archive_that_arrives_later_is_extracted_too(spark, small, scratch_di
     first = incremental.resume_archive_extraction(spark, some, out_dir=state)
     assert_equal(first, archive.archive_review_edges(spark, some))
     assert_equal(incremental.resume_archive_extraction(spark, small, out_dir=state), archive.archive_review_edges(spark, small))
+
+
+def test_a_table_of_many_files_streams_in_few_batches(spark, tiny, scratch_dir):
+    data, root = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "state")
+    read_dump_records(spark, tiny).repartition(10).write.parquet(os.path.join(data, "dump_records.parquet"))
+    spark.read.parquet(os.path.join(tiny, "codebook.parquet")).write.parquet(os.path.join(data, "codebook.parquet"))
+    index = streaming.stream_review_index(spark, data, out_dir=root)
+    assert 1 < SnapshotLog(spark, root).latest()["version"] <= streaming.BACKLOG_BATCHES
+    assert_equal(index, IndexBuild.from_tables(spark, tiny).index)
