@@ -22,6 +22,10 @@ from peerlink.storage import Outputs, SnapshotLog
 DEFAULT_CUTOFFS = ["2023-02-01", "2023-03-01", "2023-04-01"]
 DEFAULT_CUTOFF = "2023-03-15"
 
+# Batches that the archive members left to extract are taken in, at most, and the fewest members of a batch.
+EXTRACTION_BATCHES = 8
+LEAST_MEMBERS = 4
+
 
 def deposit_batches(cutoffs: list[str]) -> list[tuple[str, Column]]:
     """(batch key, condition on ``deposited``) for the intervals the cutoffs make, the last one open."""
@@ -101,14 +105,16 @@ def resume_archive_extraction(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    members_per_batch: int = 4,
+    members_per_batch: int | None = None,
     stop_after_batches: int | None = None,
     prefix: str = OCI_SUPPLIER_PREFIX,
 ) -> DataFrame | None:
     """Review edges of the archive members, extracted a batch of members at a time.
 
     Shard members that no stored batch names are taken in archive, then position
-    order, ``members_per_batch`` at a time.  Each batch stores its raw edge rows and
+    order, ``members_per_batch`` at a time; by default as many as it takes to have
+    all in ``EXTRACTION_BATCHES`` batches, since every batch has to look for its
+    members in the whole table.  Each batch stores its raw edge rows and
     the names of its members, then commits; a run started again with the same
     ``out_dir`` goes on with the members still missing, those of archives added
     since included, so none is counted twice or lost.
@@ -125,16 +131,21 @@ def resume_archive_extraction(
         tables = dict(prev["tables"]) if prev is not None else {}
         stored = [v for k, v in tables.items() if k.startswith("members:")]
         left = shards.join(spark.read.parquet(*stored), "member", "left_anti") if stored else shards
-        chunk = [r["member"] for r in left.orderBy("archive", "position", "member").limit(members_per_batch).collect()]
-        if not chunk:
+        if members_per_batch is None:
+            members_per_batch = max(LEAST_MEMBERS, -(-left.count() // EXTRACTION_BATCHES))
+        if left.isEmpty():
             break
         if stop_after_batches is not None and done >= stop_after_batches:
             return None
         version = prev["version"] + 1 if prev is not None else 1
-        rows = review_edge_rows(parse_records(members.filter(F.col("member").isin(chunk))))
+        order = ["archive", "position", "member"]
+        tables[f"members:{version}"] = log.write(left.orderBy(*order).limit(members_per_batch), "members", version)
+        chunk = spark.read.parquet(tables[f"members:{version}"])
+        # The archives of the batch let the scan skip the payloads of most others.
+        first, last = chunk.agg(F.min("archive"), F.max("archive")).first()
+        near = F.col("archive").isNull() | F.coalesce(F.col("archive").between(first, last), F.lit(False))
+        rows = review_edge_rows(parse_records(members.filter(near).join(chunk.select("member"), "member", "left_semi")))
         tables[f"rows:{version}"] = log.write(rows, "rows", version)
-        names = spark.createDataFrame([(m,) for m in chunk], "member STRING")
-        tables[f"members:{version}"] = log.write(names, "members", version)
         log.commit(version, f"members up to version {version}", {k: v for k, v in tables.items() if k != "edges"})
         done += 1
     if prev is not None and "edges" in prev["tables"]:

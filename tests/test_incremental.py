@@ -147,3 +147,18 @@ def test_a_table_of_many_files_streams_in_few_batches(spark, tiny, scratch_dir):
     index = streaming.stream_review_index(spark, data, out_dir=root)
     assert 1 < SnapshotLog(spark, root).latest()["version"] <= streaming.BACKLOG_BATCHES
     assert_equal(index, IndexBuild.from_tables(spark, tiny).index)
+
+
+def test_many_archive_members_are_extracted_in_few_batches(spark, tiny, scratch_dir):
+    data, root = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "state")
+    members = spark.read.parquet(os.path.join(tiny, "archive_members.parquet"))
+    # Made-up further archives with the same members under other names.
+    copies = members.crossJoin(spark.range(40)).selectExpr(
+        "concat(id, '-', member) AS member", "concat(id, '-', archive) AS archive", "position", "payload"
+    )
+    copies.write.parquet(os.path.join(data, "archive_members.parquet"))
+    spark.read.parquet(os.path.join(tiny, "codebook.parquet")).write.parquet(os.path.join(data, "codebook.parquet"))
+    edges = incremental.resume_archive_extraction(spark, data, out_dir=root)
+    # The last version holds the edges.
+    assert 2 < SnapshotLog(spark, root).latest()["version"] <= incremental.EXTRACTION_BATCHES + 1
+    assert_equal(edges, archive.archive_review_edges(spark, data))
