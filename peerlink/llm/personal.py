@@ -26,9 +26,6 @@ BASE = ["email", "ip", "card", "phone"]
 # Words before a number or an address that announce personal data.
 ANNOUNCED = r"(?i)phone|tel|call|mobile|fax|mail|contact|card|visa|account|iban|ssn|address|\bip\b"
 
-# Candidates that the trees are grown and their thresholds set on, at most.
-SAMPLE_ROWS = 20_000
-
 # Share of accepted candidates that must be right for a kind's threshold.
 PRECISION = 0.95
 
@@ -74,15 +71,15 @@ def propose(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFram
     return located(rows, F.flatten(F.array_compact(F.array(*found))), ["id"])
 
 
-def judge(candidates: DataFrame, out: Outputs, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> DataFrame:
+def judge(candidates: DataFrame, out: Outputs, precision: float = PRECISION) -> DataFrame:
     """``candidates`` with ``accepted``: well formed, or above its kind's threshold by the trees.
 
     The trees learn from well-formed and malformed matches which formats and
-    surroundings personal data has, on at most ``sample_rows`` candidates (those
-    with the smallest hashes).  A third of these is held back to set each kind's
+    surroundings personal data has.  All candidates count: those that look the same
+    to the trees are one row, weighted by their number.  A third of the candidates is held back to set each kind's
     threshold: the lowest score, in steps of 0.05, from which on the wanted
-    share of matches is well formed.  A kind that reaches it nowhere, or a sample
-    without both sorts of matches, adds nothing to the well-formed matches.
+    share of matches is well formed.  A kind that reaches it nowhere, or candidates
+    without both sorts of matches, add nothing to the well-formed matches.
     """
     digits = F.regexp_replace("value", "[^0-9]", "")
     personal = well_formed(F.col("kind"), F.col("value")) | (
@@ -95,20 +92,19 @@ def judge(candidates: DataFrame, out: Outputs, sample_rows: int = SAMPLE_ROWS, p
             {"_label": F.coalesce(personal, F.lit(False)).cast("double")} | {f"_{n}": F.coalesce(c, F.lit(0)).cast("double") for n, c in columns.items()}
         )
     )
-    place = F.xxhash64("value", "context", "kind")
-    sample = out.save(
-        described.where("kind is not null").select("kind", "_label", "_features", place.alias("_place")).orderBy("_place").limit(sample_rows),
-        "sample",
-    )
-    held = F.pmod("_place", F.lit(3)) == 0
-    sorts = sample.where(~held).agg(F.count_distinct("_label")).first()[0]
+    held = F.pmod(F.xxhash64("value", "context", "kind"), F.lit(3)) == 0
+    alike = described.where("kind is not null").groupBy("kind", "_label", held.alias("_held"), *[f"_{n}" for n in columns])
+    known = assembler.transform(out.save(alike.agg(F.count("*").cast("double").alias("_weight")), "known"))
+    sorts = known.where("not _held").agg(F.count_distinct("_label")).first()[0]
     certain = F.col("kind").isNotNull() & well_formed(F.col("kind"), F.col("value"))
     if sorts < 2:
         return candidates.withColumn("accepted", certain)
-    trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=8, maxDepth=3, seed=7)
-    model = trees.fit(sample.where(~held))
+    trees = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight", maxIter=8, maxDepth=3, seed=7)
+    model = trees.fit(known.where("not _held"))
     step = F.floor(vector_to_array("probability")[1] * 20)
-    steps = model.transform(sample.where(held)).groupBy("kind", step.alias("step")).agg(F.sum("_label").alias("right"), F.count("*").alias("all"))
+    steps = model.transform(known.where("_held")).groupBy("kind", step.alias("step")).agg(
+        F.sum(F.col("_label") * F.col("_weight")).alias("right"), F.sum("_weight").alias("all")
+    )
     thresholds: dict[str, int] = {}
     seen: dict[str, tuple] = {}
     for r in sorted(steps.collect(), key=lambda r: -r["step"]):  # at most 21 steps a kind
