@@ -149,6 +149,15 @@ def test_a_table_of_many_files_streams_in_few_batches(spark, tiny, scratch_dir):
     assert_equal(index, IndexBuild.from_tables(spark, tiny).index)
 
 
+def test_venue_counts_of_a_table_of_many_files(spark, tiny, scratch_dir):
+    data, root = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "state")
+    read_dump_records(spark, tiny).repartition(6).write.parquet(os.path.join(data, "dump_records.parquet"))
+    spark.read.parquet(os.path.join(tiny, "codebook.parquet")).write.parquet(os.path.join(data, "codebook.parquet"))
+    counts = streaming.stream_venue_counts(spark, data, out_dir=root)
+    assert SnapshotLog(spark, root).latest()["version"] == 3
+    assert_equal(counts, venue_counts(IndexBuild.from_tables(spark, tiny).index))
+
+
 def test_many_archive_members_are_extracted_in_few_batches(spark, tiny, scratch_dir):
     data, root = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "state")
     members = spark.read.parquet(os.path.join(tiny, "archive_members.parquet"))
