@@ -130,6 +130,24 @@ def test_a_passage_in_many_documents_reaches_each(make_docs, out):
     assert all(r["similarity"] >= 0.8 and r["length"] >= 50 for r in found)
 
 
+def test_documents_alike_but_unlike_the_first_with_their_phrase(spark, make_docs):
+    # Made-up texts: 40 words are in all of them, and every two that follow one another share eight more on each side.
+    words = lambda seed, size: invented_text(seed, size).split()
+    for size, phrase in ((12, words(500, 40)), (60, words(501, 40))):
+        rows = []
+        for i in range(size):
+            shared = words(600 + i // 2, 8) + phrase + words(700 + i // 2, 8)
+            rows.append((i, " ".join(words(800 + i, 40) + shared + words(900 + i, 40))))
+        found = {(r["doc2"], r["doc"]) for r in shared_passages(make_docs(rows), Outputs(spark, None, "test")).collect()}
+        assert {(min(p), max(p)) for p in found} == {(i, i + 1) for i in range(0, size, 2)}
+
+
+def test_copies_of_a_text_are_paired_with_the_first(make_docs, out):
+    text = invented_text(40, 70)
+    found = shared_passages(make_docs([(i, text) for i in (3, 8, 5)] + [(1, "short"), (2, "short")]), out).collect()
+    assert {tuple(r) for r in found} == {(i, 3, 0, 0, 70, 1.0) for i in (5, 8)}
+
+
 def test_header_and_footer_around_different_texts(make_docs, out):
     header, footer = (invented_text(k, 60).replace("\n", " ") for k in (71, 72))
     rows = [(i, f"{header} {invented_text(80 + i, 200)} {footer}") for i in range(2)]
