@@ -102,6 +102,13 @@ def test_similar_lines_are_those_of_a_comparison_of_all_pairs(spark, out):
     assert sum(got[i] == got[j] for i, j in links) >= 0.9 * len(links)
 
 
+def test_unlike_lines_of_the_same_syllables_are_seldom_compared(spark, out):
+    # Made-up lines: all have most of their shingles in common with many others, but none is like another.
+    lines = [(i, i, invented_text(2000 + i, 30).replace("\n", " ")) for i in range(300)]
+    assert similar_lines(spark.createDataFrame(lines, "a long, b long, line string"), out).count() == 0
+    assert spark.read.parquet(out.path("shared-buckets")).count() < 300
+
+
 def test_no_lines_at_all(spark, make_docs, out):
     assert drop_repeated_lines(make_docs([]), out).count() == 0
     assert shared_passages(make_docs(ODD), Outputs(spark, None, "test")).count() == 0
