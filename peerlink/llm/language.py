@@ -13,6 +13,9 @@ from peerlink.llm.tokens import slices
 # Labelled documents that the piece probabilities are estimated from, at most.
 SAMPLE_ROWS = 8000
 
+# Numbers that a step of scoring holds at once, or those of a single text or word if it has more.
+WORKING_SET = 1_000_000
+
 # Language of a text that has no letter.
 UNKNOWN = "und"
 
@@ -109,7 +112,7 @@ def word_likelihoods(words: list[str], tables: dict[int, tuple], languages: int)
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     for size in np.unique(sizes[sizes > 0]).tolist():
         same = np.flatnonzero(sizes == size)
-        step = max(1, 1_000_000 // size)
+        step = max(1, WORKING_SET // (size * languages))
         for own in (same[i : i + step] for i in range(0, len(same), step)):
             codes = np.array([words[i] for i in own], f"U{size}").view(np.uint32).reshape(-1, size).T.astype(np.uint64) + np.uint64(1)
             forward = np.ones((size + 1, len(own), languages))
@@ -134,6 +137,21 @@ def word_likelihoods(words: list[str], tables: dict[int, tuple], languages: int)
     return out
 
 
+def sums_between(table, codes, at):
+    """For each two neighbours in ``at``, the sum of the rows of ``table`` that ``codes`` names between them."""
+    import numpy as np
+
+    out, low = np.zeros((len(at) - 1, table.shape[1])), 0
+    while low < len(out):
+        high = max(low + 1, int(np.searchsorted(at, at[low] + WORKING_SET // table.shape[1], "right")) - 1)
+        total = np.zeros((at[high] - at[low] + 1, table.shape[1]))
+        np.cumsum(table[codes[at[low] : at[high]]], axis=0, out=total[1:])
+        ends = at[low : high + 1] - at[low]
+        out[low:high] = total[ends[1:]] - total[ends[:-1]]
+        low = high
+    return out
+
+
 def identify(docs: DataFrame, model: dict, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``id``, ``lang_pred`` and ``score`` for every row of ``docs``.
 
@@ -163,9 +181,8 @@ def identify(docs: DataFrame, model: dict, id: str = "doc_id", text: str = "text
                 at = lists.offsets.to_numpy() - lists.offsets[0].as_py()
                 coded = lists.flatten().dictionary_encode()
                 words = coded.dictionary.to_pylist()
-                each = word_likelihoods(["▁" + w for w in words], tables, len(languages))[coded.indices.to_numpy()]
-                total = np.vstack([np.zeros((1, len(languages))), np.cumsum(each, axis=0)])
-                total = total[at[1:]] - total[at[:-1]]
+                each = word_likelihoods(["▁" + w for w in words], tables, len(languages))
+                total = sums_between(each, coded.indices.to_numpy(), at)
                 best = total.argmax(axis=1)
                 score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
                 names = np.where(lettered, np.array(languages, object)[best], UNKNOWN)

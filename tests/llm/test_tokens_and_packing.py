@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from peerlink.llm.packing import best_fit_plan, pack, pack_documents
-from peerlink.llm.tokens import read_token_files, write_token_files
+from peerlink.llm.tokens import Encoder, read_token_files, write_token_files
 
 from .conftest import ODD, invented_text
 
@@ -44,6 +46,18 @@ def test_token_files_round_trip(make_docs, out, name):
         start += len(ids)
 
 
+def test_encoding_takes_little_more_memory_than_the_ids():
+    # A made-up word of many tokens, again and again.
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as source:
+        coder = Encoder(source.read())
+    texts = pa.array([" ".join(["x7q1z9k3w5" * 4] * 50_000)])
+    tracemalloc.start()
+    ids, _ = coder.encode(texts, end_id=0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ids) > 1_000_000 and peak < 2 * ids.nbytes
+
+
 def test_packed_pieces_are_whole_and_gapless(make_docs, out):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = [r for r in TEXTS if r[0] != 5] + [(100 + i, invented_text(i, 3 + i % 90)) for i in range(150)]
