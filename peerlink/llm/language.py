@@ -32,6 +32,16 @@ def vocabulary(pieces: str) -> list[str]:
     ]
 
 
+def smallest_hashes(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows whose ``text`` has the smallest hashes, and those as small as the last of them.
+
+    Only hashes are sorted for it, so that no task receives the texts of all the others.
+    """
+    value = F.xxhash64("text")
+    last = rows.select(value.alias("value")).orderBy("value").limit(size).agg(F.max("value")).first()[0]
+    return rows.where(value <= F.lit(last))
+
+
 def learn_pieces(labelled: DataFrame, pieces: str, sample_rows: int = SAMPLE_ROWS, text: str = "text", lang: str = "lang") -> dict:
     """Piece probabilities per language: ``{"languages": [...], "pieces": {piece: (p, ...)}}``.
 
@@ -61,7 +71,7 @@ def learn_pieces(labelled: DataFrame, pieces: str, sample_rows: int = SAMPLE_ROW
         )
 
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(sample_rows).repartition(8)
+    sample = smallest_hashes(rows, sample_rows).orderBy(F.xxhash64("text"), "lang").limit(sample_rows).repartition(8)
     counts = sample.mapInArrow(count, "lang string, piece int, n long").groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect()
     languages = sorted({r["lang"] for r in counts})
     names = _piece_names(pieces)
